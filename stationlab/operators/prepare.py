@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,7 +56,12 @@ def exact_split(df: DataFrame, key: str = "row_id", seed: int = 42, test_fractio
         "_n",
         F.sum("_n").over(upto).alias("_cum"),
         F.sum("_n").over(whole).alias("_total"),
-    ).withColumn("_k_test", F.ceil(F.col("_total") * F.lit(float(test_fraction))).cast("long"))
+    )
+    # ceil(test_fraction * n) in exact integer arithmetic (0.2 * 35 is not 7 in doubles).
+    frac = Fraction(str(test_fraction))
+    cum = cum.withColumn(
+        "_k_test", F.expr(f"(_total * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}")
+    )
     cut_row = (
         cum.where((F.col("_cum") >= F.col("_k_test")) & (F.col("_cum") - F.col("_n") < F.col("_k_test")))
         .select("_b", (F.col("_k_test") - (F.col("_cum") - F.col("_n"))).alias("_rank"))

@@ -8,11 +8,14 @@ columns.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlab.functions import nan_to_null
+from stationlab.operators import kernels
 from stationlab.runtime import collect_bounded
 
 
@@ -174,33 +177,49 @@ def approx_quantiles(df: DataFrame, columns: list[str], probabilities=(0.25, 0.5
     return _long_form(wide, rows)
 
 
+_MOMENT_SCHEMA = (
+    "a int, b int, n double, sa double, sb double, saa double, sbb double, sab double, "
+    "amin double, amax double, bmin double, bmax double"
+)
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair, each pair over the rows where both
     values are present (NaN missing). NULL with fewer than two such rows or a
-    constant column. Only the upper triangle is aggregated; it is mirrored."""
-    vals = {c: nan_to_null(c) for c in columns}
-    aggs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for j in range(i, len(columns)):
-            b = columns[j]
-            k = len(pairs)
-            pairs.append((a, b))
-            if i == j:
-                aggs.append(
-                    F.when(F.regr_sxx(vals[a], vals[a]) > 0, F.lit(1.0)).alias(f"r{k}")
-                )
-            else:
-                sxy = F.regr_sxy(vals[b], vals[a])
-                den = F.sqrt(F.regr_sxx(vals[b], vals[a]) * F.regr_syy(vals[b], vals[a]))
-                aggs.append(F.when(den > 0, sxy / den).alias(f"r{k}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r{k}").alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"r{k}").alias("r")))
-    return _long_form(wide, rows)
+    side that is constant over them.
+
+    Columns are centred by their means first (one aggregate), so the moment
+    sums do not lose precision to large offsets. Each partition then reduces
+    its rows to k x k co-moments with NumPy (Arrow batches in, k^2 rows out)
+    and Spark sums those per pair: the shuffle carries k^2 rows per partition
+    whatever the row count.
+    """
+    k = len(columns)
+    means = df.agg(*[F.avg(nan_to_null(c)).alias(f"m{i}") for i, c in enumerate(columns)]).first()
+    centred = df.select(
+        *[(nan_to_null(c) - F.lit(means[f"m{i}"] if means[f"m{i}"] is not None else 0.0)).alias(f"c{i}")
+          for i, c in enumerate(columns)]
+    )
+    parts = centred.mapInPandas(functools.partial(kernels.pairwise_moments, k=k), _MOMENT_SCHEMA)
+    s = parts.groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
+        F.min("amin").alias("amin"), F.max("amax").alias("amax"),
+        F.min("bmin").alias("bmin"), F.max("bmax").alias("bmax"),
+    )
+    n, sa, sb = F.col("n"), F.col("sa"), F.col("sb")
+    cov = n * F.col("sab") - sa * sb
+    va = n * F.col("saa") - sa * sa
+    vb = n * F.col("sbb") - sb * sb
+    varying = (n >= 2) & (F.col("amax") > F.col("amin")) & (F.col("bmax") > F.col("bmin"))
+    r = F.when(varying & (F.col("a") == F.col("b")), F.lit(1.0)).when(
+        varying & (va > 0) & (vb > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb)))
+    )
+    names = F.array(*[F.lit(c) for c in columns])
+    return s.select(
+        F.element_at(names, F.col("a") + 1).alias("col_a"),
+        F.element_at(names, F.col("b") + 1).alias("col_b"),
+        r.alias("r"),
+    )
 
 
 def _stack_values(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -172,6 +172,22 @@ def season_region_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.transform(df).select("row_id", *enc.output_columns())
 
 
+def remaining_gaps_after_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split, the feature columns that still have gaps after the mode fill
+    and the series fill (no fallback), with wind components from the filled
+    directions. An empty result means no gap remains."""
+    t = StationTables(spark, data_dir)
+    df = _split_enriched(spark, data_dir)
+    df = impute.mode_fill(df, _train(df), MODE_FILLED, ["region", "Date"])
+    df = impute.series_fill(df, SERIES_MEASURES, ["split", "region"], "Date", "row_id")
+    df = wind_cyclic_frame(df, compass_map(t.compass_points()))
+    checked = MEASURES + ["rain_today"] + WIND_COMPONENTS
+    counts = df.groupBy("split").agg(*[F.count_if(F.col(c).isNull()).alias(f"_g{i}") for i, c in enumerate(checked)])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_g{i}").cast("long").alias("nulls"))
+                      for i, c in enumerate(checked)])
+    return counts.select("split", F.explode(pairs).alias("_p")).select("split", "_p.*").where(F.col("nulls") > 0)
+
+
 # --------------------------------------------------------------- full preparation
 
 
