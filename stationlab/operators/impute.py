@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlab.runtime import cut_lineage
+
 
 def _keys_present(keys: list[str]) -> Column:
     cond = F.lit(True)
@@ -193,7 +195,7 @@ class ModeFillModel:
 
     @classmethod
     def fit(cls, fit_rows: DataFrame, columns: list[str], keys: list[str]) -> "ModeFillModel":
-        table = group_modes(fit_rows, columns, keys)
+        table = cut_lineage(group_modes(fit_rows, columns, keys), "group-modes")
         step1 = cls._group_step(fit_rows, table, columns, keys)
         return cls(columns, keys, table, global_modes(step1, columns))
 

@@ -160,12 +160,23 @@ class OneHotModel:
     @classmethod
     def fit(cls, df: DataFrame, columns: list[str], max_categories: int = 1000,
             null_name: str = "null") -> "OneHotModel":
+        """One aggregate collects every column's vocabulary; a vocabulary
+        larger than ``max_categories`` fails instead of reaching the driver."""
+        aggs = []
+        for i, c in enumerate(columns):
+            aggs += [
+                F.count_distinct(F.col(c)).alias(f"n{i}"),
+                F.max(F.col(c).isNull().cast("int")).alias(f"z{i}"),
+            ]
+        sizes = df.agg(*aggs).first()
+        for i, c in enumerate(columns):
+            if (sizes[f"n{i}"] or 0) > max_categories:
+                raise ValueError(f"categories of {c}: more than {max_categories}")
+        vocab = df.agg(*[F.collect_set(F.col(c)).alias(f"v{i}") for i, c in enumerate(columns)]).first()
         cats = {}
-        for c in columns:
-            rows = collect_bounded(df.select(c).distinct(), max_categories, f"categories of {c}")
-            values = [r[0] for r in rows]
-            present = sorted((v for v in values if v is not None), key=lambda s: str(s).encode("utf-8"))
-            if any(v is None for v in values):
+        for i, c in enumerate(columns):
+            present = sorted(vocab[f"v{i}"], key=lambda s: str(s).encode("utf-8"))
+            if sizes[f"z{i}"]:
                 present.append(None)
             cats[c] = present
         return cls(cats, null_name)

@@ -58,14 +58,37 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
+def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Long plans (enrich -> split -> scale -> impute -> fit) are cut here so a
-    lost executor recomputes from the checkpoint, not from the raw feed.
+    Long plans (enrich -> split -> scale -> impute -> fit) are cut here, so a
+    lost executor recomputes from this table, not from the raw feed; being
+    columnar, later stages read only the columns they use.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/stationlab-tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+_ROW_COUNTS: dict[tuple, int] = {}
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> int:
+    """Rows in ``df``, counted up to ``max_rows + 1``.
+
+    The count of a plan over the same input files is kept for the life of the
+    process, so a lookup table read by many jobs is counted once.
+    """
+    try:
+        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    except Exception:
+        key = None
+    if key is not None and key in _ROW_COUNTS:
+        return _ROW_COUNTS[key]
+    n = df.limit(max_rows + 1).count()
+    if key is not None and key[1]:
+        _ROW_COUNTS[key] = n
+    return n
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -74,8 +97,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     Above the bound the plain DataFrame is returned and the join falls back to a
     shuffle join (or to AQE's runtime broadcast, which measures real sizes).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if bounded_rows(df, max_rows) <= max_rows else df
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
