@@ -298,18 +298,41 @@ def bin_grid(params: DataFrame) -> DataFrame:
     )
 
 
+def fixed_histogram_params(df: DataFrame, columns: list[str]) -> DataFrame:
+    """:func:`histogram_params` computed once (one row per column) and kept as
+    a small literal table, so later passes do not recompute quantiles."""
+    params = histogram_params(df, columns)
+    return df.sparkSession.createDataFrame(collect_bounded(params, 10_000, "histogram parameters"), params.schema)
+
+
 def histogram(df: DataFrame, columns: list[str]) -> DataFrame:
     """Equal-width histogram per column with the automatic bin count."""
-    params = histogram_params(df, columns)
-    params = df.sparkSession.createDataFrame(
-        collect_bounded(params, 10_000, "histogram parameters"), params.schema
-    )
+    params = fixed_histogram_params(df, columns)
     counts = histogram_counts(_stack_values(df, columns), params)
     return bin_grid(params).join(counts, ["column_name", "bin"], "left").select(
         "column_name", "bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("long").alias("count")
     )
 
 
+def histogram_shift(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    """Bins from ``before`` (automatic width), with counts of ``before`` and of
+    ``after`` in those same bins; values of ``after`` outside the range are
+    clamped into the end bins."""
+    params = fixed_histogram_params(before, columns)
+    cb = histogram_counts(_stack_values(before, columns), params, "count_before")
+    ca = histogram_counts(_stack_values(after, columns), params, "count_after")
+    return (
+        bin_grid(params)
+        .join(cb, ["column_name", "bin"], "left")
+        .join(ca, ["column_name", "bin"], "left")
+        .select(
+            "column_name", "bin", "lower", "upper",
+            F.coalesce("count_before", F.lit(0)).cast("long").alias("count_before"),
+            F.coalesce("count_after", F.lit(0)).cast("long").alias("count_after"),
+        )
+    )
+
+
 def boxplot_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     """Quartiles, 1.5 IQR fences, whiskers and outlier counts per column.
 

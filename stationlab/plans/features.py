@@ -104,6 +104,14 @@ def impute_measure_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("row_id", "split", *SERIES_MEASURES)
 
 
+def imputation_distribution_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the 14 series-filled measures on training rows, before and
+    after the fill, in the bins of the values before it."""
+    df = _split_enriched(spark, data_dir)
+    after = impute.series_fill(df, SERIES_MEASURES, ["split", "region"], "Date", "row_id")
+    return profile.histogram_shift(_train(df), _train(after), SERIES_MEASURES)
+
+
 def _sunshine(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(StationTables(spark, data_dir)).select("row_id", "region", "Date", "Sunshine")
 
