@@ -67,11 +67,13 @@ def report_missing_coordinates(df: DataFrame, coords: DataFrame, key: str = "sta
 
 
 def attach_region(df: DataFrame, lookup: DataFrame, key: str = "station",
-                  region: str = "region", max_rows: int = 200_000) -> DataFrame:
+                  region: str = "region", max_rows: int = 200_000,
+                  bound_by: DataFrame | None = None) -> DataFrame:
     """Left many-to-one join of a station -> region lookup onto the rows.
 
     Fails (at execution) if the lookup holds a station twice, since that would
-    multiply the observations.
+    multiply the observations. ``bound_by`` is a table whose row count bounds
+    the lookup's (see ``bounded_broadcast``).
     """
     lk = lookup.select(F.col(key).alias("_lk_key"), F.col(region).alias("_lk_region"))
     checked = lk.withColumn(
@@ -81,7 +83,7 @@ def attach_region(df: DataFrame, lookup: DataFrame, key: str = "station",
         F.when(F.col("_lk_n") > 1, F.raise_error(F.concat(F.lit("region lookup holds station twice: "), F.col("_lk_key"))))
         .otherwise(F.col("_lk_region")).alias("_lk_region"),
     )
-    joined = df.join(bounded_broadcast(checked, max_rows), F.col(key) == F.col("_lk_key"), "left")
+    joined = df.join(bounded_broadcast(checked, max_rows, bound_by), F.col(key) == F.col("_lk_key"), "left")
     return joined.withColumn(region, F.col("_lk_region")).drop("_lk_key", "_lk_region")
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlab.runtime import cut_lineage
+from stationlab.runtime import bounded_broadcast, cut_lineage
 
 
 def _keys_present(keys: list[str]) -> Column:
@@ -130,6 +130,10 @@ def series_fill_table(df: DataFrame, columns: list[str], partition: list[str], d
     return g.select(*out)
 
 
+# Broadcast budget for a per-day fill table (bytes); above it the join shuffles.
+FILL_TABLE_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
 def series_fill(df: DataFrame, columns: list[str], partition: list[str], date: str = "Date",
                 tiebreak: str = "row_id", fallback: float | None = None,
                 check_observed: bool = True) -> DataFrame:
@@ -143,13 +147,23 @@ def series_fill(df: DataFrame, columns: list[str], partition: list[str], date: s
     Values never cross partitions; rows with a NULL key are unchanged. Leftover
     gaps take ``fallback`` when one is given. With ``check_observed`` the job
     fails if an observed value would change.
+
+    The three steps collapse into one fill value per bucket and column, held
+    in a small written table (bounded by partitions x days); it is broadcast
+    when a count proves it fits the budget, else joined by shuffle.
     """
-    fills = series_fill_table(df, columns, partition, date, tiebreak)
     bucket = partition + [date]
-    joined = df.join(fills, bucket, "left")
+    t = series_fill_table(df, columns, partition, date, tiebreak)
+    fills = cut_lineage(
+        t.select(*bucket, *[F.coalesce(F.col(f"_mean_{i}"), F.col(f"_ffill_{i}"), F.col(f"_bfill_{i}"))
+                            .alias(f"_fill_{i}") for i in range(len(columns))]),
+        "series-fills",
+    )
+    max_rows = FILL_TABLE_BROADCAST_BYTES // (8 * (len(columns) + len(bucket)) + 32)
+    joined = df.join(bounded_broadcast(fills, max_rows), bucket, "left")
     exprs = {}
     for i, c in enumerate(columns):
-        v = F.coalesce(F.col(c), F.col(f"_mean_{i}"), F.col(f"_ffill_{i}"), F.col(f"_bfill_{i}"))
+        v = F.coalesce(F.col(c), F.col(f"_fill_{i}"))
         if fallback is not None:
             v = F.coalesce(v, F.lit(float(fallback)))
         if check_observed:

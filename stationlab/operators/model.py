@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.operators.prepare import class_weights
+from stationlab.runtime import spread
 
 
 def with_class_weights(df: DataFrame, label: str, weight: str = "weight") -> tuple[DataFrame, DataFrame]:
@@ -36,7 +37,7 @@ def fit_logistic(train: DataFrame, features: list[str], label: str = "label", we
     sum_w = train.agg(F.sum(weight)).first()[0]
     if not sum_w:
         raise ValueError("no training rows")
-    data = assemble(train.select(*features, label, weight), features).select("features", label, weight)
+    data = assemble(spread(train.select(*features, label, weight)), features).select("features", label, weight)
     data = data.persist()
     try:
         lr = LogisticRegression(

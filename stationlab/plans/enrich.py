@@ -75,10 +75,22 @@ def station_region_table(t: StationTables, stations: DataFrame | None = None) ->
     return j.select("station", "lat", "lon", region.alias("region"))
 
 
-def station_region_lookup(t: StationTables) -> DataFrame:
-    """The station -> region lookup, materialised in the checkpoint folder so
-    every consumer reads the same small table instead of re-deriving it."""
-    return cut_lineage(station_region_table(t))
+def station_region_lookup(t: StationTables, materialise: bool = False) -> DataFrame:
+    """The station -> region lookup.
+
+    It holds at most one row per station of ``station_coords`` (an inner join
+    on that table's unique key), which is the size bound its broadcasts are
+    checked against. Lazy by default; ``materialise`` writes it once to the
+    checkpoint folder for consumers that read it many times.
+    """
+    table = station_region_table(t)
+    return cut_lineage(table, "station-regions") if materialise else table
+
+
+def attach_station_regions(rows: DataFrame, t: StationTables, lookup: DataFrame | None = None) -> DataFrame:
+    """Left join of each row's region by canonical ``station``."""
+    lookup = station_region_lookup(t) if lookup is None else lookup
+    return clean.attach_region(rows, lookup.select("station", "region"), bound_by=t.station_coords())
 
 
 def enrich(t: StationTables, lookup: DataFrame | None = None, labelled: bool = True) -> DataFrame:
@@ -88,8 +100,7 @@ def enrich(t: StationTables, lookup: DataFrame | None = None, labelled: bool = T
     rows = clean.drop_unlabelled(obs) if labelled else clean.unlabelled_rows(obs)
     rows = clean.canonicalize(rows, t.station_aliases(), "Location", "station")
     rows = clean.lookup_coordinates(rows, t.station_coords())
-    lookup = station_region_lookup(t) if lookup is None else lookup
-    rows = clean.attach_region(rows, lookup.select("station", "region"))
+    rows = attach_station_regions(rows, t, lookup)
     return rows.select(
         "row_id", "Date", "station", "lat", "lon", "region",
         season_of("Date").alias("season"),
@@ -204,18 +215,14 @@ def station_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with its canonical station and region (NULL when unknown)."""
     t = StationTables(spark, data_dir)
-    lookup = station_region_lookup(t)
-    return clean.attach_region(canonical_stations(t), lookup.select("station", "region")).select(
-        "row_id", "station", "region"
-    )
+    return attach_station_regions(canonical_stations(t), t).select("row_id", "station", "region")
 
 
 def enrich_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows enriched and written as the curated enriched table."""
     t = StationTables(spark, data_dir)
-    lookup = station_region_lookup(t)
     clean.report_missing_coordinates(labelled_stations(t), t.station_coords())
-    out = enrich(t, lookup).select(*ENRICHED_COLUMNS)
+    out = enrich(t).select(*ENRICHED_COLUMNS)
     return write_parquet(out, new_output_dir(spark, "enrich_observations"))
 
 
@@ -263,7 +270,7 @@ def region_map_layer(spark: SparkSession, data_dir: str, viewport=VIEWPORT) -> D
     limited to the viewport (outline rings with at least one vertex inside)."""
     x0, x1, y0, y1 = viewport
     t = StationTables(spark, data_dir)
-    lookup = station_region_lookup(t)
+    lookup = station_region_lookup(t, materialise=True)
     codes = region_code_table(lookup)
     named_codes = codes.where(F.col("region").isNotNull())
     st = lookup.join(F.broadcast(codes), lookup["region"].eqNullSafe(codes["region"]), "left").where(

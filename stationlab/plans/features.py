@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions import compass_map, encode_binary
-from stationlab.operators import impute, metrics, model, prepare, profile
+from stationlab.operators import clean, impute, metrics, model, prepare, profile
 from stationlab.operators.prepare import SPLIT_TEST, SPLIT_TRAIN, OneHotModel, StandardScalerModel
 from stationlab.plans.enrich import enrich, station_region_lookup, wind_cyclic_frame
 from stationlab.plans.tables import StationTables
@@ -47,14 +47,17 @@ def _split_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact, repeatable 80/20 split by seeded MD5 (seed 42)."""
     t = StationTables(spark, data_dir)
-    rows = cut_lineage(enrich(t).select("row_id"))
+    # Enrichment keeps exactly the labelled rows (its lookups never add or drop
+    # a row), so the split only needs their keys.
+    rows = cut_lineage(clean.drop_unlabelled(t.observations()).select("row_id"), "labelled-keys")
     return split_rows(rows).select("row_id", "split")
 
 
 def hash_threshold_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate-size 80/20 split decided per row by a hash threshold."""
     t = StationTables(spark, data_dir)
-    return prepare.threshold_split(enrich(t).select("row_id"), "row_id", SEED, TEST_FRACTION).select(
+    labelled = clean.drop_unlabelled(t.observations()).select("row_id")
+    return prepare.threshold_split(labelled, "row_id", SEED, TEST_FRACTION).select(
         "row_id", "split"
     )
 
@@ -225,7 +228,10 @@ class RainFeatures:
 
     def _finish(self, df: DataFrame) -> DataFrame:
         df = wind_cyclic_frame(df, self.compass).drop(*WIND_DIRECTIONS)
-        df = impute.series_fill(df, SERIES_MEASURES, ["split", "region"], "Date", "row_id", fallback=0.0)
+        # Observed values are kept by construction (coalesce); the check that
+        # matters here is that no gap reaches the model.
+        df = impute.series_fill(df, SERIES_MEASURES, ["split", "region"], "Date", "row_id", fallback=0.0,
+                                check_observed=False)
         checks = {
             c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"missing value of {c} reaches the model")))
             .otherwise(F.col(c))
@@ -288,6 +294,24 @@ def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(fitted, test, features, ["row_id"]).select("row_id", "probability", "prediction")
 
 
+def _scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, feats, features, fitted = _fit(spark, data_dir)
+    test = feats.where(F.col("split") == SPLIT_TEST)
+    return model.predict(fitted, test, features, ["row_id", "label"]).withColumn(
+        "actual", F.when(F.col("label") == 1.0, "Yes").otherwise("No")
+    )
+
+
+def rain_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row counts of the rain model by actual and predicted class."""
+    return metrics.confusion_counts(_scored_test_rows(spark, data_dir), "actual", "prediction")
+
+
+def rain_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows scored and unweighted accuracy of the rain model on the test rows."""
+    return metrics.accuracy(_scored_test_rows(spark, data_dir), "actual", "prediction")
+
+
 def rain_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-set classification report of the fitted model; the model and the
     metrics table are written under the output root."""

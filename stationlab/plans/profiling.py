@@ -9,6 +9,7 @@ from stationlab.functions import is_label
 from stationlab.operators import metrics, profile
 from stationlab.plans.enrich import enrich
 from stationlab.plans.tables import StationTables
+from stationlab.runtime import cut_lineage
 from stationlab.schema import MEASURES, OBSERVATION_COLUMNS, TARGET
 
 # Content columns for duplicate detection: everything but the ingest key and
@@ -71,12 +72,17 @@ def observation_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
     return StationTables(spark, data_dir).raw_observations().orderBy("row_id").limit(n)
 
 
+def _enriched_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched rows' measures, written once: the statistics below take two passes."""
+    return cut_lineage(enrich(StationTables(spark, data_dir)).select(*MEASURES), "enriched-measures")
+
+
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.histogram(enrich(StationTables(spark, data_dir)), MEASURES)
+    return profile.histogram(_enriched_measures(spark, data_dir), MEASURES)
 
 
 def measure_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.boxplot_stats(enrich(StationTables(spark, data_dir)), MEASURES)
+    return profile.boxplot_stats(_enriched_measures(spark, data_dir), MEASURES)
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,16 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's default parallelism when it has
+    fewer partitions (a single large file or row group scans as one task).
+
+    On a large input, which already has many partitions, this is a no-op.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -66,7 +76,7 @@ def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
     columnar, later stages read only the columns they use.
     """
     path = f"{checkpoint_root(df.sparkSession)}/stationlab-tables/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    spread(df).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -91,13 +101,18 @@ def bounded_rows(df: DataFrame, max_rows: int) -> int:
     return n
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      bound_by: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` only when a count shows it holds at most ``max_rows``.
 
-    Above the bound the plain DataFrame is returned and the join falls back to a
-    shuffle join (or to AQE's runtime broadcast, which measures real sizes).
+    ``bound_by`` is a table whose row count bounds ``df``'s (for instance a
+    lookup keyed by a unique column of it); counting it instead keeps ``df``
+    lazy. Above the bound the plain DataFrame is returned and the join falls
+    back to a shuffle join (or to AQE's runtime broadcast, which measures real
+    sizes).
     """
-    return F.broadcast(df) if bounded_rows(df, max_rows) <= max_rows else df
+    counted = df if bound_by is None else bound_by
+    return F.broadcast(df) if bounded_rows(counted, max_rows) <= max_rows else df
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

@@ -71,7 +71,8 @@ def read_null_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def with_regions(feed: DataFrame, aliases: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Stream-static joins: canonical station, then its region from the lookup."""
+    """Stream-static joins: canonical station, then its region from the lookup
+    (a static, size-checked broadcast side)."""
     canon = clean.canonicalize(feed, aliases, "Location", "station")
     return clean.attach_region(canon, lookup.select("station", "region"))
 
