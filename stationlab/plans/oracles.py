@@ -536,6 +536,82 @@ SELECT * FROM (""" + _union(
 ) + ") WHERE nulls > 0"
 
 
+def _stacked(source: str, columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{c}' AS c, {c} AS x FROM {source}" for c in columns)
+
+
+MEASURE_BOXPLOT_STATS = "WITH " + ENRICHED_CTES + """,
+v AS (""" + _stacked("enriched", MEASURES) + """),
+q AS (SELECT c, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS med, quantile_cont(x, 0.75) AS q3
+      FROM v WHERE x IS NOT NULL GROUP BY c),
+f AS (SELECT c, q1, med, q3, q1 - 1.5e0 * (q3 - q1) AS lf, q3 + 1.5e0 * (q3 - q1) AS uf FROM q)
+SELECT f.c AS column_name, f.q1, f.med AS median, f.q3, f.lf AS lower_fence, f.uf AS upper_fence,
+       least(min(v.x) FILTER (WHERE v.x >= f.lf), f.q1) AS lower_whisker,
+       greatest(max(v.x) FILTER (WHERE v.x <= f.uf), f.q3) AS upper_whisker,
+       count(*) FILTER (WHERE v.x < f.lf OR v.x > f.uf) AS outliers
+FROM f JOIN v ON f.c = v.c AND v.x IS NOT NULL
+GROUP BY f.c, f.q1, f.med, f.q3, f.lf, f.uf
+"""
+
+
+def _histogram_sql(params_source: str, counted: list[tuple[str, str]]) -> str:
+    """Automatic-width bins from ``params_source`` (stacked c, x), with one
+    count column per (name, stacked source) in ``counted``."""
+    parts = [f"""
+hp AS (
+  SELECT c, count(x) AS n, min(x) AS lo, max(x) - min(x) AS rng,
+         quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr
+  FROM {params_source} WHERE x IS NOT NULL GROUP BY c
+),
+hw AS (
+  SELECT *, least(greatest(2e0 * iqr / pow(n, 1e0 / 3e0), rng / sqrt(n) / 2e0), rng / (log2(n) + 1e0)) AS w FROM hp
+),
+hk AS (
+  SELECT c, n, lo, rng, CAST(CASE WHEN rng = 0 OR w = 0 THEN 1 ELSE ceil(rng / w) END AS INTEGER) AS k FROM hw
+),
+grid AS (
+  SELECT c, CAST(i AS INTEGER) AS bin, lo + (i * rng) / k AS lower,
+         CASE WHEN i = k - 1 THEN lo + rng ELSE lo + ((i + 1) * rng) / k END AS upper
+  FROM hk, LATERAL (SELECT unnest(range(0, k)) AS i)
+)"""]
+    for name, source in counted:
+        parts.append(f"""
+g_{name} AS (
+  SELECT s.c, least(greatest(CASE WHEN h.rng = 0 THEN 0 ELSE CAST(floor((s.x - h.lo) * h.k / h.rng) AS INTEGER) END, 0), h.k - 1) AS g,
+         s.x, h.lo, h.rng, h.k
+  FROM {source} s JOIN hk h ON s.c = h.c WHERE s.x IS NOT NULL
+),
+d_{name} AS (
+  SELECT c, x, lo, rng, k, CASE WHEN g > 0 AND x < lo + (g * rng) / k THEN g - 1 ELSE g END AS g FROM g_{name}
+),
+b_{name} AS (
+  SELECT c, CASE WHEN g < k - 1 AND x >= lo + ((g + 1) * rng) / k THEN g + 1 ELSE g END AS bin, count(*) AS {name}
+  FROM d_{name} GROUP BY 1, 2
+)""")
+    return ",".join(parts)
+
+
+MEASURE_HISTOGRAMS = "WITH " + ENRICHED_CTES + """,
+v AS (""" + _stacked("enriched", MEASURES) + """),""" + _histogram_sql("v", [("count", "v")]) + """
+SELECT grid.c AS column_name, grid.bin, grid.lower, grid.upper, coalesce(b_count.count, 0) AS count
+FROM grid LEFT JOIN b_count ON grid.c = b_count.c AND grid.bin = b_count.bin
+"""
+
+IMPUTATION_DISTRIBUTION_CHECK = "WITH " + SPLIT_CTES + "," + _series_fill_sql(
+    "with_split", SERIES_MEASURES, "split, region"
+) + """,
+before_v AS (""" + _stacked("(SELECT * FROM with_split WHERE split = 'train')", SERIES_MEASURES) + """),
+after_v AS (""" + _stacked("(SELECT * FROM series_filled WHERE split = 'train')", SERIES_MEASURES) + """),""" + _histogram_sql(
+    "before_v", [("count_before", "before_v"), ("count_after", "after_v")]
+) + """
+SELECT grid.c AS column_name, grid.bin, grid.lower, grid.upper,
+       coalesce(b_count_before.count_before, 0) AS count_before, coalesce(b_count_after.count_after, 0) AS count_after
+FROM grid
+LEFT JOIN b_count_before ON grid.c = b_count_before.c AND grid.bin = b_count_before.bin
+LEFT JOIN b_count_after ON grid.c = b_count_after.c AND grid.bin = b_count_after.bin
+"""
+
+
 def season_region_one_hot_sql(columns: list[tuple[str, str, str | None]]) -> str:
     """Indicator SQL for (output name, source column, value) triples; a value of
     None means the NULL category."""
@@ -602,6 +678,15 @@ ORACLES = {
     "region_backward_fill": REGION_BACKWARD_FILL,
     "region_series_sort": REGION_SERIES_SORT,
     "remaining_gaps_after_imputation": REMAINING_GAPS_AFTER_IMPUTATION,
+    "measure_boxplot_stats": MEASURE_BOXPLOT_STATS,
+    "measure_histograms": MEASURE_HISTOGRAMS,
+}
+
+# Reference SQL whose results depend on the last bit of a floating mean (a
+# filled value can sit exactly on a bin edge), so two engines may count it in
+# neighbouring bins; checked in tests on small tables only.
+EDGE_SENSITIVE = {
+    "imputation_distribution_check": IMPUTATION_DISTRIBUTION_CHECK,
 }
 
 
