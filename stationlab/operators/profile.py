@@ -85,14 +85,28 @@ def null_percent(df: DataFrame) -> DataFrame:
     return _long_form(wide, rows)
 
 
+def _hash_ready(df: DataFrame, c: str) -> Column:
+    """A column as grouping sees it: one NaN, and -0.0 equal to 0.0."""
+    x = F.col(c)
+    if _is_double(df, c):
+        return F.when(F.isnan(x), F.lit(float("nan"))).otherwise(x + F.lit(0.0))
+    return x
+
+
 def duplicate_count(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows minus distinct rows over ``columns``; NULL equals NULL and NaN equals NaN.
 
-    Grouping is by the full content (exact), with map-side partial counts, so a
-    heavily repeated row collapses before the shuffle.
+    Exact, in two passes so the full content is only shuffled for rows that
+    may repeat: first rows are counted per 64-bit content hash (8-byte keys,
+    map-side partial counts); then only rows whose hash occurs more than once
+    (true repeats, plus rare hash collisions) are grouped by their full
+    content.
     """
     cols = columns or df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    hashed = df.select(*cols, F.xxhash64(*[_hash_ready(df, c) for c in cols]).alias("_h"))
+    shared = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_hn")).where(F.col("_hn") > 1).select("_h")
+    candidates = hashed.join(shared, "_h", "left_semi")
+    groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     return groups.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("long").alias("duplicates"))
 
 

@@ -162,3 +162,11 @@ def test_empty_report_gives_zeros(spark):
     df = spark.createDataFrame([("No", "No")], "actual string, predicted string")
     rep = {r.row_label: tuple(r)[1:] for r in metrics.classification_report(df, "actual", "predicted").collect()}
     assert rep["Yes"] == (0.0, 0.0, 0.0, 0)
+
+
+def test_duplicate_count_content_equality(spark):
+    rows = [(1, "a", float("nan")), (2, "a", float("nan")), (3, "a", 0.0), (4, "a", -0.0), (5, None, None),
+            (6, None, None), (7, "b", 1.0), (8, "a ", 1.0)]
+    df = spark.createDataFrame(rows, "id long, s string, x double")
+    assert profile.duplicate_count(df, ["s", "x"]).first()[0] == 3
+    assert profile.duplicate_count(df, ["id", "s", "x"]).first()[0] == 0
