@@ -265,14 +265,16 @@ def prepare_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(feats, new_output_dir(spark, "prepare_model_features"), ["split"]).select(*feats.columns)
 
 
-def _model_inputs(feats: DataFrame, features: list[str]) -> DataFrame:
-    # A wind component is NULL only for a direction that is not a compass point.
+def _model_inputs(feats: DataFrame) -> DataFrame:
+    """The model takes a wind component that is NULL (a direction that is not
+    a compass point) as 0."""
     return feats.fillna(0.0, subset=WIND_COMPONENTS)
 
 
 def _fit(spark: SparkSession, data_dir: str):
+    """Prepared features (written once) and the model fitted on their train rows."""
     pipe, feats = prepared_features(spark, data_dir)
-    feats = cut_lineage(_model_inputs(feats, pipe.feature_columns()))
+    feats = cut_lineage(_model_inputs(feats), "model-features")
     features = pipe.feature_columns()
     train = _train(feats)
     weighted, _ = model.with_class_weights(train, "label")
@@ -294,8 +296,10 @@ def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(fitted, test, features, ["row_id"]).select("row_id", "probability", "prediction")
 
 
-def _scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_test_rows(spark: SparkSession, data_dir: str, save_model_as: str | None = None) -> DataFrame:
     _, feats, features, fitted = _fit(spark, data_dir)
+    if save_model_as:
+        fitted.write().save(new_output_dir(spark, save_model_as))
     test = feats.where(F.col("split") == SPLIT_TEST)
     return model.predict(fitted, test, features, ["row_id", "label"]).withColumn(
         "actual", F.when(F.col("label") == 1.0, "Yes").otherwise("No")
@@ -315,12 +319,7 @@ def rain_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-set classification report of the fitted model; the model and the
     metrics table are written under the output root."""
-    _, feats, features, fitted = _fit(spark, data_dir)
-    fitted.write().save(new_output_dir(spark, "rain_model"))
-    test = feats.where(F.col("split") == SPLIT_TEST)
-    scored = model.predict(fitted, test, features, ["row_id", "label"]).withColumn(
-        "actual", F.when(F.col("label") == 1.0, "Yes").otherwise("No")
-    )
+    scored = _scored_test_rows(spark, data_dir, save_model_as="rain_model")
     report = metrics.classification_report(scored, "actual", "prediction")
     return write_parquet(report, new_output_dir(spark, "rain_model_evaluation"))
 
@@ -331,5 +330,5 @@ def batch_rain_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     t = StationTables(spark, data_dir)
     pipe, feats, features, fitted = _fit(spark, data_dir)
     unlabelled = enrich(t, station_region_lookup(t), labelled=False)
-    new = _model_inputs(pipe.transform_new(unlabelled, "score"), features)
+    new = _model_inputs(pipe.transform_new(unlabelled, "score"))
     return model.predict(fitted, new, features, ["row_id"]).select("row_id", "probability", "prediction")

@@ -170,3 +170,25 @@ def test_duplicate_count_content_equality(spark):
     df = spark.createDataFrame(rows, "id long, s string, x double")
     assert profile.duplicate_count(df, ["s", "x"]).first()[0] == 3
     assert profile.duplicate_count(df, ["id", "s", "x"]).first()[0] == 0
+
+
+def test_one_hot_job_matches_sql_from_its_vocabulary(spark, small_dir):
+    import glob
+    import os
+
+    import duckdb
+
+    from stationlab.plans.enrich import enrich
+    from stationlab.plans.features import season_region_one_hot
+    from stationlab.plans.oracles import season_region_one_hot_sql
+    from stationlab.plans.tables import StationTables
+
+    enc = OneHotModel.fit(enrich(StationTables(spark, small_dir)), ["season", "region"])
+    triples = [(enc.names[enc._raw_name(c, v)], c, v) for c, cats in enc.categories.items() for v in cats[1:]]
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(small_dir, "*.parquet")):
+        con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
+    expected = con.sql(season_region_one_hot_sql(triples))
+    got = season_region_one_hot(spark, small_dir)
+    assert got.columns == expected.columns
+    assert as_rows(got.collect()) == as_rows(expected.fetchall())
