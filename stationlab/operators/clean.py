@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stationlab.functions import is_label
 from stationlab.runtime import bounded_broadcast
 
 log = logging.getLogger("stationlab")
@@ -16,14 +15,17 @@ log = logging.getLogger("stationlab")
 
 def drop_unlabelled(df: DataFrame, target: str = "RainTomorrow",
                     labels=("Yes", "No")) -> DataFrame:
-    """Keep rows whose target is exactly one of ``labels`` (case and spaces count)."""
-    return df.where(is_label(target, labels))
+    """Keep rows whose target is exactly one of ``labels`` (case and spaces count).
+
+    A plain IN predicate (NULL drops the row) so the scan can push it down.
+    """
+    return df.where(F.col(target).isin(*labels))
 
 
 def unlabelled_rows(df: DataFrame, target: str = "RainTomorrow",
                     labels=("Yes", "No")) -> DataFrame:
     """The complement of :func:`drop_unlabelled`: NULL or stray target values."""
-    return df.where(~is_label(target, labels))
+    return df.where(F.col(target).isNull() | ~F.col(target).isin(*labels))
 
 
 def canonicalize(df: DataFrame, aliases: DataFrame, column: str = "Location",
