@@ -137,3 +137,21 @@ def test_logistic_fit_matches_newton_solve(spark):
     expected = _newton_logistic(X, y, w)
     assert model.intercept == pytest.approx(expected[0], abs=1e-5)
     assert list(model.coefficients) == pytest.approx(list(expected[1:]), abs=1e-5)
+
+
+def test_current_table_versions_merge_batches(spark, small_dir, tmp_path):
+    from stationlab.plans.ingest import merge_into_current, validated_observations
+
+    accepted = validated_observations(spark, small_dir).where("reject_column IS NULL")
+    days = accepted.selectExpr("to_date(ingested_at) AS d").distinct().orderBy("d").collect()
+    cut = days[len(days) // 2].d
+    first = accepted.where(f"to_date(ingested_at) < DATE '{cut}'")
+    second = accepted.where(f"to_date(ingested_at) >= DATE '{cut}'")
+    v1 = merge_into_current(spark, None, first, str(tmp_path / "v1"))
+    v2 = merge_into_current(spark, str(tmp_path / "v1"), second, str(tmp_path / "v2"))
+    again = merge_into_current(spark, str(tmp_path / "v2"), second, str(tmp_path / "v3"))
+    once = merge_into_current(spark, None, accepted, str(tmp_path / "once"))
+    assert v1.count() > 0
+    rows = sorted(map(str, once.collect()))
+    assert sorted(map(str, v2.collect())) == rows
+    assert sorted(map(str, again.collect())) == rows
