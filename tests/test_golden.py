@@ -192,3 +192,19 @@ def test_one_hot_job_matches_sql_from_its_vocabulary(spark, small_dir):
     got = season_region_one_hot(spark, small_dir)
     assert got.columns == expected.columns
     assert as_rows(got.collect()) == as_rows(expected.fetchall())
+
+
+def test_override_values_replaces_null_or_not(spark):
+    from stationlab.operators.clean import override_values
+
+    df = spark.createDataFrame([("a", "X"), ("b", None), ("c", "Y")], "station string, region string")
+    ov = spark.createDataFrame([("b", "Z"), ("c", "W")], "station string, region string")
+    assert dict(override_values(df, ov, "station", "region").collect()) == {"a": "X", "b": "Z", "c": "W"}
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_path):
+    from stationlab.__main__ import find_job
+
+    assert find_job("null_counts")(spark, small_dir).count() == 25
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
