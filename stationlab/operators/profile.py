@@ -23,7 +23,8 @@ def _is_double(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))
 
 
-def _missing(df: DataFrame, c: str) -> Column:
+def missing(df: DataFrame, c: str) -> Column:
+    """True where ``c`` is NULL, or NaN in a double column."""
     x = F.col(c)
     return (x.isNull() | F.isnan(x)) if _is_double(df, c) else x.isNull()
 
@@ -39,7 +40,7 @@ def schema_profile(df: DataFrame) -> DataFrame:
     cols = df.columns
     wide = df.agg(
         F.count(F.lit(1)).alias("_total"),
-        *[F.count_if(~_missing(df, c)).alias(f"_nn{i}") for i, c in enumerate(cols)],
+        *[F.count_if(~missing(df, c)).alias(f"_nn{i}") for i, c in enumerate(cols)],
     )
     rows = [
         F.struct(
@@ -57,7 +58,7 @@ def schema_profile(df: DataFrame) -> DataFrame:
 def null_counts(df: DataFrame) -> DataFrame:
     """Per column: rows where the value is NULL (or NaN in a double column)."""
     cols = df.columns
-    wide = df.agg(*[F.count_if(_missing(df, c)).alias(f"_n{i}") for i, c in enumerate(cols)])
+    wide = df.agg(*[F.count_if(missing(df, c)).alias(f"_n{i}") for i, c in enumerate(cols)])
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").cast("long").alias("nulls"))
             for i, c in enumerate(cols)]
     return _long_form(wide, rows)
@@ -73,7 +74,7 @@ def null_percent(df: DataFrame) -> DataFrame:
     cols = df.columns
     wide = df.agg(
         F.count(F.lit(1)).alias("_total"),
-        *[F.count_if(_missing(df, c)).alias(f"_n{i}") for i, c in enumerate(cols)],
+        *[F.count_if(missing(df, c)).alias(f"_n{i}") for i, c in enumerate(cols)],
     )
     rows = [
         F.struct(

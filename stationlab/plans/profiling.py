@@ -87,25 +87,36 @@ def measure_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One long report: row count, gaps per column, duplicate rows, distinct
-    spellings and target classes (stray tokens as their own class)."""
+    spellings and target classes (stray tokens as their own class).
+
+    Rows, every column's gaps and the distinct spellings come from a single
+    aggregate pass; duplicates and classes add their own passes.
+    """
     obs = _obs(spark, data_dir)
-    rows = obs.agg(F.count(F.lit(1)).cast("long").alias("value")).select(
-        F.lit("rows").alias("check"), F.lit(None).cast("string").alias("subject"), "value"
+    cols = obs.columns
+    wide = obs.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("Location").alias("_locations"),
+        *[F.count_if(profile.missing(obs, c)).alias(f"_n{i}") for i, c in enumerate(cols)],
     )
-    nulls = profile.null_counts(obs).select(
-        F.lit("nulls").alias("check"), F.col("column_name").alias("subject"), F.col("nulls").alias("value")
+    text = F.lit(None).cast("string")
+
+    def entry(check, subject, value):
+        return F.struct(F.lit(check).alias("check"), subject.alias("subject"), value.cast("long").alias("value"))
+
+    entries = (
+        [entry("rows", text, F.col("_rows"))]
+        + [entry("nulls", F.lit(c), F.col(f"_n{i}")) for i, c in enumerate(cols)]
+        + [entry("distinct_locations", text, F.col("_locations"))]
     )
+    one_pass = wide.select(F.explode(F.array(*entries)).alias("_r")).select("_r.*")
     dups = profile.duplicate_count(obs, CONTENT_COLUMNS).select(
-        F.lit("duplicates").alias("check"), F.lit(None).cast("string").alias("subject"),
-        F.col("duplicates").alias("value"),
-    )
-    locs = obs.agg(F.count_distinct("Location").cast("long").alias("value")).select(
-        F.lit("distinct_locations").alias("check"), F.lit(None).cast("string").alias("subject"), "value"
+        F.lit("duplicates").alias("check"), text.alias("subject"), F.col("duplicates").alias("value")
     )
     classes = profile.value_counts(obs, TARGET).select(
         F.lit("class").alias("check"), F.col("value").alias("subject"), F.col("rows").alias("value")
     )
-    return rows.unionByName(nulls).unionByName(dups).unionByName(locs).unionByName(classes)
+    return one_pass.unionByName(dups).unionByName(classes)
 
 
 def persistence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
