@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from stationlab.functions import hex_prefix_value, nan_to_null, split_hash
 from stationlab.operators.clean import sanitize_mapping
-from stationlab.runtime import collect_bounded
 
 SPLIT_TEST, SPLIT_TRAIN = "test", "train"
 
