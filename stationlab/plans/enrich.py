@@ -315,6 +315,25 @@ def sanitize_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per canonical station: first and last day reported, the days between
+    them, the distinct days reported and the days missing, to find stations
+    whose series have holes before gaps are imputed."""
+    t = StationTables(spark, data_dir)
+    obs = clean.canonicalize(t.observations().select("Location", "Date"), t.station_aliases())
+    per = obs.where(F.col("Date").isNotNull()).groupBy("station").agg(
+        F.min("Date").alias("first_day"),
+        F.max("Date").alias("last_day"),
+        F.count_distinct("Date").alias("days_reported"),
+    )
+    span = (F.datediff("last_day", "first_day") + 1).cast("long")
+    return per.select(
+        "station", "first_day", "last_day", span.alias("days_spanned"),
+        F.col("days_reported").cast("long").alias("days_reported"),
+        (span - F.col("days_reported")).cast("long").alias("days_missing"),
+    )
+
+
 def late_arrival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw spelling: rows, rows arriving more than a day after their date,
     and the longest delay in days."""

@@ -333,6 +333,14 @@ FROM observations GROUP BY Location
 """
 
 # Domain rules per checked column, in schema order (see stationlab.sources.validation).
+STATION_COMPLETENESS = "WITH " + LOOKUP_CTES + """
+SELECT station, min(Date) AS first_day, max(Date) AS last_day,
+       CAST(max(Date) - min(Date) + 1 AS BIGINT) AS days_spanned,
+       count(DISTINCT Date) AS days_reported,
+       CAST(max(Date) - min(Date) + 1 AS BIGINT) - count(DISTINCT Date) AS days_missing
+FROM canon WHERE Date IS NOT NULL GROUP BY station
+"""
+
 _REJECT_RULES = [
     ("Rainfall", "NOT isnan(Rainfall) AND Rainfall < 0"),
     ("Evaporation", "NOT isnan(Evaporation) AND Evaporation < 0"),
@@ -680,6 +688,7 @@ ORACLES = {
     "remaining_gaps_after_imputation": REMAINING_GAPS_AFTER_IMPUTATION,
     "measure_boxplot_stats": MEASURE_BOXPLOT_STATS,
     "measure_histograms": MEASURE_HISTOGRAMS,
+    "station_completeness": STATION_COMPLETENESS,
 }
 
 # Reference SQL whose results depend on the last bit of a floating mean (a
