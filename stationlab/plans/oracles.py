@@ -341,6 +341,30 @@ SELECT station, min(Date) AS first_day, max(Date) AS last_day,
 FROM canon WHERE Date IS NOT NULL GROUP BY station
 """
 
+# Viewport of the map layer: longitude 110 to 175, latitude -45 to -5.
+REGION_MAP_LAYER = "WITH " + LOOKUP_CTES + """,
+codes AS (
+  SELECT region, CAST(row_number() OVER (ORDER BY region) - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT region FROM lookup WHERE region IS NOT NULL)
+),
+st AS (
+  SELECT 'station' AS layer, l.station AS name, coalesce(c.code, -1) AS code,
+         CAST(NULL AS INTEGER) AS ring, CAST(NULL AS INTEGER) AS seq, l.lon AS x, l.lat AS y
+  FROM lookup l LEFT JOIN codes c ON l.region = c.region
+  WHERE l.lon BETWEEN 110 AND 175 AND l.lat BETWEEN -45 AND -5
+),
+r AS (SELECT label, unnest(rings) AS pts, generate_subscripts(rings, 1) - 1 AS ring FROM zone_polygons),
+rv AS (
+  SELECT label, ring, pts FROM r
+  WHERE len(list_filter(pts, lambda p: p.x BETWEEN 110 AND 175 AND p.y BETWEEN -45 AND -5)) > 0
+),
+v AS (SELECT label, ring, unnest(pts) AS p, generate_subscripts(pts, 1) - 1 AS seq FROM rv)
+SELECT * FROM st
+UNION ALL
+SELECT 'outline', v.label, coalesce(c.code, -1), CAST(v.ring AS INTEGER), CAST(v.seq AS INTEGER), v.p.x, v.p.y
+FROM v LEFT JOIN codes c ON v.label = c.region
+"""
+
 _REJECT_RULES = [
     ("Rainfall", "NOT isnan(Rainfall) AND Rainfall < 0"),
     ("Evaporation", "NOT isnan(Evaporation) AND Evaporation < 0"),
@@ -689,6 +713,7 @@ ORACLES = {
     "measure_boxplot_stats": MEASURE_BOXPLOT_STATS,
     "measure_histograms": MEASURE_HISTOGRAMS,
     "station_completeness": STATION_COMPLETENESS,
+    "region_map_layer": REGION_MAP_LAYER,
 }
 
 # Reference SQL whose results depend on the last bit of a floating mean (a
