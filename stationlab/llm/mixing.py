@@ -52,7 +52,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
 
 
 def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = (5, 2, 1), most: float = 3.0,
-                seed: int = 17, rows_per_block: int = 50_000) -> DataFrame:
+                seed: int = 17, rows_per_block: int = 10_000) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, the times each row is taken.
 
     ``docs`` needs doc_id and source; columns with the four names are replaced.

@@ -32,7 +32,7 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     return F.array_max(F.array(*scores))["shard"]
 
 
-def assign_shards(df: DataFrame, key: str, weights: Sequence[float], rows_per_block: int = 50_000) -> DataFrame:
+def assign_shards(df: DataFrame, key: str, weights: Sequence[float], rows_per_block: int = 10_000) -> DataFrame:
     """``df`` with ``shard`` and ``slot``, the record's place in its shard (from 0, without gaps).
 
     Rows with the same key share a shard. Columns of ``df`` named shard or slot

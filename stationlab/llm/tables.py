@@ -24,7 +24,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def rank_in_groups(df: DataFrame, group: str, key: Column, order: list[Column],
-                   out: str, rows_per_block: int = 50_000) -> DataFrame:
+                   out: str, rows_per_block: int = 10_000) -> DataFrame:
     """Number the rows of each ``group`` (a column without nulls) from 1, without gaps.
 
     A group is dealt over blocks by the hash of ``key``; rows are numbered inside
