@@ -1,3 +1,55 @@
-"""From raw documents to a token-encoded training mixture, in stages that each write their result."""
+"""From raw documents to a token-encoded training mixture, in stages that each write their result.
 
-STAGES = []
+A stage gets a session, the documents that the stage before it kept and the folder
+of the other tables. All but the last return the columns of documents.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stationlab.llm import bpe, mixing, ngram_join, repeats, toxicity
+from stationlab.llm.tables import stored
+from stationlab.runtime import load_table
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the severity model of the corpus's labels doesn't reject."""
+    return toxicity.clean_documents(spark, docs, data_dir)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each class of near duplicates."""
+    return ngram_join.one_of_each(docs)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without the passages of 200 bytes or more that stand elsewhere, too."""
+    return repeats.without_repeats(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents as often as a 5 : 2 : 1 mixture of the sources takes them."""
+    return mixing.mixed_documents(docs)
+
+
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of every document, and the text decoded from them."""
+    return bpe.encode_documents(docs, bpe.read_tokenizer())
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near_duplicates", drop_near_duplicates),
+    ("repeated_passages", cut_repeated_passages),
+    ("source_mixture", mix_sources),
+    ("tokens", encode),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the documents table, writing each result before the next stage reads it."""
+    docs = load_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, data_dir), name)
+    return docs
