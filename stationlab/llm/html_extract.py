@@ -34,6 +34,8 @@ FURNITURE_NAMES = frozenset("ad ads advert adverts advertisement banner sponsor
                             "newsletter subscribe social share sharing related comment comments disqus".split())
 
 
+#: Parts that the pages of a host are dealt into.
+SHARES = 64
 #: Nodes seen less often than this on a host say nothing about it.
 FEWEST = 5
 
@@ -150,7 +152,10 @@ def extract_text(pages: DataFrame, least: float = 0.5) -> DataFrame:
     """
     hosted = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit("")).alias("host"))
     text = F.udf(lambda html, branches: Page(html).text(set(branches or ())), "string", useArrow=True)
-    return (hosted.join(unimportant_branches(hosted, least), "host", "left")
+    # Pages of a large host are dealt over many tasks, each with the host's branches.
+    share = F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).cast("int")
+    branches = unimportant_branches(hosted, least).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return (hosted.withColumn("share", share).join(branches, ["host", "share"], "left")
             .select("page_id", "url", text("html", "branches").alias("text")))
 
 

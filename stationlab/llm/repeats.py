@@ -28,9 +28,8 @@ from stationlab.runtime import load_table
 
 LENGTH = 200
 SYMBOLS = 4
-#: Segments of one hash that are kept together; beyond this, each string travels by itself.
+#: Different segments of one hash that are kept together; beyond this, each string travels by itself.
 TOGETHER = 20_000
-LONGEST_RUN = 1024
 SHARD_BYTES = 200_000
 PIECE_BYTES = 4_000_000
 BYTE_VALUES = np.random.default_rng(8).integers(0, 2**63, 256, np.uint64)
@@ -61,32 +60,36 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - size)], values[width - size:])
 
 
-def segments_of(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text number, first start, number of starts, hash of every segment, and whether it may repeat itself.
+def segments_of(data: np.ndarray, ends: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """Text number, first start, count of starts, hash and digest of every segment.
 
-    ``data`` holds texts one after the other, each up to its place in ``ends``.
-    Strings of one segment can only be equal if its hash goes on after a string
-    that begins with it.
+    ``data`` holds texts one after the other, each up to its place in ``ends``. A
+    segment may hold equal strings (``itself``) only if its hash goes on after a
+    string that begins with it.
     """
+    names = ("text", "first", "count", "hash", "digest", "itself")
     part = 1 << max(0, (length // 4).bit_length() - 1)
-    if len(data) < length:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, bool))
+    text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[:max(0, len(data) - length + 1)]
+    places = np.flatnonzero(np.arange(len(text)) + length <= ends[text])
+    if not len(places):
+        return {n: np.zeros(0, bool if n == "itself" else np.int64) for n in names}
     hashes = substring_hashes(data, part)
     least = window_minimum(hashes, length - part + 1)
-    leads = hashes[:len(least)] == least
-    text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[:len(least)]
-    places = np.flatnonzero(np.arange(len(least)) + length <= ends[text])
-    if not len(places):
-        return segments_of(data[:0], ends, length)
-    least, text, leads = least[places], text[places], leads[places]
+    leads, least, text = (hashes[:len(least)] == least)[places], least[places], text[places]
     opens = np.ones(len(places), bool)
     opens[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
-    opens |= (places - np.concatenate([[0], ends])[text]) % LONGEST_RUN == 0
-    first = np.flatnonzero(opens)
-    begins = np.concatenate([[0], ends])[text[first]]
+    # No segment has more starts than a string has bytes, so its first and last string cover it.
+    since = np.arange(len(places))
+    since -= np.maximum.accumulate(np.where(opens, since, 0))
+    opens |= since % length == 0
     leads &= ~np.append(opens[1:], True)
-    counts = np.diff(np.append(first, len(places)))
-    return text[first], places[first] - begins, counts, least[first], np.logical_or.reduceat(leads, first)
+    first = np.flatnonzero(opens)
+    count = np.diff(np.append(first, len(places)))
+    strings = substring_hashes(data, length)
+    digest = mixed(strings[places[first]] * np.uint64(3) + mixed(strings[places[first + count - 1]]) + count.astype(np.uint64))
+    start = places[first] - np.concatenate([[0], ends])[text[first]]
+    return dict(zip(names, (text[first], start, count, least[first].view(np.int64), digest.view(np.int64),
+                            np.logical_or.reduceat(leads, first))))
 
 
 def stable_order(values: np.ndarray) -> np.ndarray:
@@ -176,80 +179,87 @@ def repeated_strings(keyed: DataFrame, length: int = LENGTH, together: int = TOG
                     held.append((texts[start].as_py() or "").encode())
                     size += len(held[-1])
                     start += 1
-                text, first, count, least, itself = segments_of(
-                    np.frombuffer(b"".join(held), np.uint8), np.cumsum([len(t) for t in held]), length)
+                found = segments_of(np.frombuffer(b"".join(held), np.uint8), np.cumsum([len(t) for t in held]), length)
                 yield pa.RecordBatch.from_pydict({
-                    "row_key": keys[start - len(held) + text], "first": first.astype(np.int32),
-                    "count": count.astype(np.int32), "hash": least.view(np.int64), "itself": itself})
-
-    spots = stored(keyed.select("row_key", "text").mapInArrow(locate, "row_key long, first int, count int, hash long, itself boolean"), "segments")
-    shared = spots.groupBy("hash").agg(F.count("*").alias("n"), F.bool_or("itself").alias("itself")).where("n > 1 or itself")
-    lists = (spots.drop("itself").join(shared, "hash").groupBy("row_key")
-             .agg(F.collect_list(F.struct("first", "count", "hash", (F.col("n") > together).alias("apart"))).alias("segments")))
+                    "row_key": keys[start - len(held) + found["text"]], "first": found["first"].astype(np.int32),
+                    "count": found["count"].astype(np.int32), **{n: found[n] for n in ("hash", "digest", "itself")}})
+
+    spots = stored(keyed.select("row_key", "text").mapInArrow(
+        locate, "row_key long, first int, count int, hash long, digest long, itself boolean"), "segments")
+    often = spots.groupBy("hash").agg(F.count("*").alias("n"), F.bool_or("itself").alias("any")).where("n > 1 or any")
+    shared = stored(spots.join(often, "hash").select(spots.columns), "shared-segments")
+    kinds = shared.groupBy("hash", "digest").agg(
+        F.count("*").alias("n"), F.min(F.struct("row_key", "first", "count", "itself")).alias("one"))
+    copies = (shared.join(kinds.where("n > 1").select("hash", "digest"), ["hash", "digest"])
+              .select("row_key", "first", (F.col("first") + F.col("count") - 1).alias("last")))
+    company = kinds.groupBy("hash").agg(F.count("*").alias("kinds"))
+    lists = (kinds.join(company, "hash").where("kinds > 1 or n = 1 and one.itself")
+             .select("one.*", "hash", (F.col("n") == 1).alias("single"), (F.col("kinds") > together).alias("apart"))
+             .groupBy("row_key").agg(F.collect_list(F.struct("first", "count", "hash", "single", "apart")).alias("segments")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.schema([("hash", pa.int64()), ("row_key", pa.int64()), ("first", pa.int32()), ("segment", pa.binary())])
+        kind = pa.schema([("hash", pa.int64()), ("row_key", pa.int64()), ("first", pa.int32()), ("single", pa.bool_()), ("segment", pa.binary())])
+        table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kind.types)], schema=kind)
         for batch in batches:
             rows: list[tuple] = []
             size = 0
             for key, text, segments in zip(batch.column("row_key").to_pylist(), batch.column("text"), batch.column("segments")):
                 raw = (text.as_py() or "").encode()
                 for s in segments.as_py():
-                    first, count = s["first"], s["count"]
+                    first, end = s["first"], s["first"] + s["count"] + length - 1
                     if s["apart"]:
-                        hashes = substring_hashes(np.frombuffer(raw, np.uint8)[first:first + count + length - 1], length)
-                        rows += [(h, key, first + i, raw[first + i:first + i + length]) for i, h in enumerate(hashes.view(np.int64).tolist())]
-                        size += count * length
+                        strings = substring_hashes(np.frombuffer(raw, np.uint8)[first:end], length).view(np.int64).tolist()
+                        rows += [(h, key, first + i, s["single"], raw[first + i:first + i + length]) for i, h in enumerate(strings)]
+                        size += s["count"] * length
                     else:
-                        rows.append((s["hash"], key, first, raw[first:first + count + length - 1]))
-                        size += count + length
+                        rows.append((s["hash"], key, first, s["single"], raw[first:end]))
+                        size += end - first
                 if size > PIECE_BYTES:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kind.types)], schema=kind)
+                    yield table(rows)
                     rows, size = [], 0
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kind.types)], schema=kind)
+                yield table(rows)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def spans(places: dict[bytes, list], groups: list[int]) -> pa.RecordBatch:
-            """places: of each distinct segment; groups: how many distinct segments each hash has."""
-            names = list(places)
-            company = np.repeat(np.array(groups) > 1, groups)
-            several = [n for n, more in zip(names, company) if more or len(places[n]) == 1]
-            flags = dict(zip(several, repeated_starts(several, length))) if several else {}
+        def spans(held: list[tuple], again: set[int]) -> pa.RecordBatch:
             found = []
-            for name, at in places.items():
-                parts = [(0, len(name) - length)] if len(at) > 1 else list(stretches(flags[name])) if name in flags else []
-                found += [(key, first + a, first + b) for a, b in parts for key, first in at]
+            for i, ((key, first, single, segment), flags) in enumerate(zip(held, repeated_starts([h[3] for h in held], length))):
+                if single:
+                    parts = [(0, len(segment) - length)] if i in again else stretches(flags)
+                    found += [(key, first + a, first + b) for a, b in parts]
             columns = list(zip(*found)) or [[], [], []]
             return pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int32())],
                 names=["row_key", "first", "last"])
 
-        places: dict[bytes, list] = {}
-        groups, last, size = [0], None, 0
+        # Equal strings of a hash are held once: the later ones only say that the first is not alone.
+        held, again, known, last, size = [], set(), {}, None, 0
         for batch in batches:
-            for least, key, first, segment in zip(*(c.to_pylist() for c in batch.columns)):
+            repeats = []
+            for least, key, first, single, segment in zip(*(c.to_pylist() for c in batch.columns)):
                 if least != last:
+                    last, known = least, {}
                     if size > PIECE_BYTES:
-                        yield spans(places, groups)
-                        places, groups, size = {}, [], 0
-                    groups.append(0)
-                    last = least
-                if segment in places:
-                    places[segment].append((key, first))
-                    size += 16
+                        yield spans(held, again)
+                        held, again, size = [], set(), 0
+                if segment in known:
+                    again.add(known[segment])
+                    if single:
+                        repeats.append({"row_key": key, "first": first, "last": first + len(segment) - length})
                 else:
-                    places[segment] = [(key, first)]
-                    groups[-1] += 1
+                    known[segment] = len(held)
+                    held.append((key, first, single, segment))
                     size += len(segment)
-        if places:
-            yield spans(places, groups)
-
-    return (keyed.join(lists, "row_key").select("row_key", "text", "segments")
-            .mapInArrow(cut, "hash long, row_key long, first int, segment binary")
-            .repartition("hash").sortWithinPartitions("hash")
-            .mapInArrow(compare, "row_key long, first int, last int")
-            .groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("starts")))
+            if repeats:
+                yield pa.RecordBatch.from_pylist(repeats, pa.schema([("row_key", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
+        if held:
+            yield spans(held, again)
+
+    compared = (keyed.join(lists, "row_key").select(*keyed.columns, "segments")
+                .mapInArrow(cut, "hash long, row_key long, first int, single boolean, segment binary")
+                .repartition("hash").sortWithinPartitions("hash")
+                .mapInArrow(compare, "row_key long, first int, last int"))
+    return copies.union(compared).groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, together: int = TOGETHER) -> DataFrame:
