@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stationlab.runtime import bounded_broadcast
+from stationlab.runtime import bounded_broadcast, new_output_dir, write_parquet
 
 log = logging.getLogger("stationlab")
 
@@ -57,15 +57,13 @@ def stations_without_coordinates(df: DataFrame, coords: DataFrame, key: str = "s
     return df.select(key).distinct().join(bounded_broadcast(known), key, "left_anti")
 
 
-def report_missing_coordinates(df: DataFrame, coords: DataFrame, key: str = "station",
-                               shown: int = 20) -> int:
-    """Log how many stations lack coordinates (and name a few); returns the count."""
-    missing = stations_without_coordinates(df, coords, key)
-    names = [r[0] for r in missing.orderBy(key).limit(shown).collect()]
-    total = missing.count() if len(names) == shown else len(names)
-    if total:
-        log.warning("%d station(s) without coordinates, e.g. %s", total, names)
-    return total
+def report_missing_coordinates(df: DataFrame, coords: DataFrame, key: str = "station") -> DataFrame:
+    """Write the full list of stations without coordinates as a table; log its size and path."""
+    path = new_output_dir(df.sparkSession, "stations_without_coordinates")
+    missing = write_parquet(stations_without_coordinates(df, coords, key), path)
+    if total := missing.count():
+        log.warning("%d station(s) without coordinates, listed in %s", total, path)
+    return missing
 
 
 def attach_region(df: DataFrame, lookup: DataFrame, key: str = "station",

@@ -15,6 +15,8 @@ into a broadcast once it has measured the table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,7 +138,7 @@ FILL_TABLE_BROADCAST_BYTES = 64 * 1024 * 1024
 
 def series_fill(df: DataFrame, columns: list[str], partition: list[str], date: str = "Date",
                 tiebreak: str = "row_id", fallback: float | None = None,
-                check_observed: bool = True) -> DataFrame:
+                observed: str | None = None) -> DataFrame:
     """Fill each column along its partition's time series, in three steps:
 
     1. the mean of the same (partition, date) bucket;
@@ -145,8 +147,8 @@ def series_fill(df: DataFrame, columns: list[str], partition: list[str], date: s
     3. else the nearest later one.
 
     Values never cross partitions; rows with a NULL key are unchanged. Leftover
-    gaps take ``fallback`` when one is given. With ``check_observed`` the job
-    fails if an observed value would change.
+    gaps take ``fallback`` when one is given. A column named
+    ``observed``, if asked for, tells which of ``columns`` had a value before.
 
     The three steps collapse into one fill value per bucket and column, held
     in a small written table (bounded by partitions x days); it is broadcast
@@ -166,13 +168,23 @@ def series_fill(df: DataFrame, columns: list[str], partition: list[str], date: s
         v = F.coalesce(F.col(c), F.col(f"_fill_{i}"))
         if fallback is not None:
             v = F.coalesce(v, F.lit(float(fallback)))
-        if check_observed:
-            v = F.when(
-                F.col(c).isNotNull() & ~v.eqNullSafe(F.col(c)),
-                F.raise_error(F.lit(f"series fill changed an observed value of {c}")),
-            ).otherwise(v)
         exprs[c] = v
-    return _restore(joined.withColumns(exprs), df.columns)
+    if observed:
+        exprs[observed] = F.array(*[F.col(c).isNotNull() for c in columns])
+    return _restore(joined.withColumns(exprs), [*df.columns, *([observed] if observed else [])])
+
+
+def check_observed_kept(before: DataFrame, filled: DataFrame, columns: list[str], observed: str = "observed") -> None:
+    """Fail unless ``filled`` has as many rows as ``before``, and the same observed values by count and sum."""
+    def totals(df: DataFrame, values: list[Column]) -> list:
+        return list(df.agg(F.count("*"), *[f(v) for v in values for f in (F.count, F.sum)]).first())
+
+    old = totals(before, [F.col(c) for c in columns])
+    new = totals(filled, [F.when(F.col(observed)[i], F.col(c)) for i, c in enumerate(columns)])
+    names = ["rows", *[f"{what} of {c}" for c in columns for what in ("count", "sum")]]
+    changed = [n for n, a, b in zip(names, old, new) if not math.isclose(a or 0, b or 0, rel_tol=1e-9, abs_tol=1e-6)]
+    if changed:
+        raise ValueError(f"the series fill changed observed values: {', '.join(changed)}")
 
 
 def group_modes(df: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:

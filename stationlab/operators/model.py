@@ -52,7 +52,10 @@ def fit_logistic(train: DataFrame, features: list[str], label: str = "label", we
             tol=tol,
             family="binomial",
         )
-        return lr.fit(data)
+        model = lr.fit(data)
+        if model.summary.totalIterations >= max_iter:
+            raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
+        return model
     finally:
         data.unpersist()
 

@@ -28,17 +28,18 @@ TEST_FRACTION = 0.2
 WIND_COMPONENTS = [f"{c}_{k}" for c in WIND_DIRECTIONS for k in ("sin", "cos")]
 
 
-def enriched_rows(t: StationTables) -> DataFrame:
-    """Enriched labelled rows, materialised once for the multi-pass jobs."""
-    return cut_lineage(enrich(t))
+def enriched_rows(t: StationTables, *columns: str) -> DataFrame:
+    """``columns`` (by default all) of the enriched labelled rows, materialised once for the multi-pass jobs."""
+    rows = enrich(t)
+    return cut_lineage(rows.select("row_id", *columns) if columns else rows, scan=True)
 
 
 def split_rows(enriched: DataFrame) -> DataFrame:
     return prepare.exact_split(enriched, "row_id", SEED, TEST_FRACTION)
 
 
-def _split_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_rows(enriched_rows(StationTables(spark, data_dir)))
+def _split_enriched(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return split_rows(enriched_rows(StationTables(spark, data_dir), *columns))
 
 
 # --------------------------------------------------------------- splits
@@ -49,7 +50,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     t = StationTables(spark, data_dir)
     # Enrichment keeps exactly the labelled rows (its lookups never add or drop
     # a row), so the split only needs their keys.
-    rows = cut_lineage(clean.drop_unlabelled(t.observations()).select("row_id"), "labelled-keys")
+    rows = cut_lineage(clean.drop_unlabelled(t.observations()).select("row_id"), "labelled-keys", scan=True)
     return split_rows(rows).select("row_id", "split")
 
 
@@ -70,14 +71,14 @@ def _train(df: DataFrame) -> DataFrame:
 
 
 def standard_scale_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _split_enriched(spark, data_dir)
+    df = _split_enriched(spark, data_dir, *MEASURES)
     scaler = StandardScalerModel.fit(_train(df), MEASURES)
     return scaler.transform(df).select("row_id", "split", *MEASURES)
 
 
 def scaler_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training mean and population deviation per measure, persisted as a table."""
-    df = _split_enriched(spark, data_dir)
+    df = _split_enriched(spark, data_dir, *MEASURES)
     scaler = StandardScalerModel.fit(_train(df), MEASURES)
     path = new_output_dir(spark, "scaler_fit_statistics")
     scaler.save(spark, path)
@@ -85,32 +86,33 @@ def scaler_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.class_weights(_train(_split_enriched(spark, data_dir)), TARGET)
+    return prepare.class_weights(_train(_split_enriched(spark, data_dir, TARGET)), TARGET)
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.correlation_matrix(_train(_split_enriched(spark, data_dir)), MEASURES)
+    return profile.correlation_matrix(_train(_split_enriched(spark, data_dir, *MEASURES)), MEASURES)
 
 
 # --------------------------------------------------------------- imputation
 
 
 def impute_categorical_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _split_enriched(spark, data_dir)
+    df = _split_enriched(spark, data_dir, "region", "Date", *MODE_FILLED)
     filled = impute.mode_fill(df, _train(df), MODE_FILLED, ["region", "Date"])
     return filled.select("row_id", "split", *MODE_FILLED)
 
 
 def impute_measure_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _split_enriched(spark, data_dir)
-    filled = impute.series_fill(df, SERIES_MEASURES, ["split", "region"], "Date", "row_id")
+    df = _split_enriched(spark, data_dir, "region", "Date", *SERIES_MEASURES)
+    filled = cut_lineage(impute.series_fill(df, SERIES_MEASURES, ["split", "region"], "Date", "row_id", observed="observed"), "series-filled")
+    impute.check_observed_kept(df, filled, SERIES_MEASURES)
     return filled.select("row_id", "split", *SERIES_MEASURES)
 
 
 def imputation_distribution_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the 14 series-filled measures on training rows, before and
     after the fill, in the bins of the values before it."""
-    df = _split_enriched(spark, data_dir)
+    df = _split_enriched(spark, data_dir, "region", "Date", *SERIES_MEASURES)
     after = impute.series_fill(df, SERIES_MEASURES, ["split", "region"], "Date", "row_id")
     return profile.histogram_shift(_train(df), _train(after), SERIES_MEASURES)
 
@@ -230,8 +232,7 @@ class RainFeatures:
         df = wind_cyclic_frame(df, self.compass).drop(*WIND_DIRECTIONS)
         # Observed values are kept by construction (coalesce); the check that
         # matters here is that no gap reaches the model.
-        df = impute.series_fill(df, SERIES_MEASURES, ["split", "region"], "Date", "row_id", fallback=0.0,
-                                check_observed=False)
+        df = impute.series_fill(df, SERIES_MEASURES, ["split", "region"], "Date", "row_id", fallback=0.0)
         checks = {
             c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"missing value of {c} reaches the model")))
             .otherwise(F.col(c))

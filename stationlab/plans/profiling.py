@@ -74,7 +74,7 @@ def observation_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
 
 def _enriched_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows' measures, written once: the statistics below take two passes."""
-    return cut_lineage(enrich(StationTables(spark, data_dir)).select(*MEASURES), "enriched-measures")
+    return cut_lineage(enrich(StationTables(spark, data_dir)).select(*MEASURES), "enriched-measures", scan=True)
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,37 +68,23 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "table", scan: bool = False) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Long plans (enrich -> split -> scale -> impute -> fit) are cut here, so a
     lost executor recomputes from this table, not from the raw feed; being
-    columnar, later stages read only the columns they use.
+    columnar, later stages read only the columns they use. ``scan`` says that
+    ``df`` reads files without a shuffle, so that its partitions can be counted
+    without running anything; few of them are then spread over the cluster.
     """
     path = f"{checkpoint_root(df.sparkSession)}/stationlab-tables/{name}-{uuid.uuid4().hex}"
-    spread(df).write.mode("errorifexists").parquet(path)
+    (spread(df) if scan else df).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-_ROW_COUNTS: dict[tuple, int] = {}
-
-
 def bounded_rows(df: DataFrame, max_rows: int) -> int:
-    """Rows in ``df``, counted up to ``max_rows + 1``.
-
-    The count of a plan over the same input files is kept for the life of the
-    process, so a lookup table read by many jobs is counted once.
-    """
-    try:
-        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    except Exception:
-        key = None
-    if key is not None and key in _ROW_COUNTS:
-        return _ROW_COUNTS[key]
-    n = df.limit(max_rows + 1).count()
-    if key is not None and key[1]:
-        _ROW_COUNTS[key] = n
-    return n
+    """Rows in ``df``, counted up to ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,

@@ -25,7 +25,7 @@ def read_csv_typed(spark: SparkSession, paths, schema: T.StructType = OBSERVATIO
     """Read CSV ``paths`` (files, folders or globs) into ``schema``.
 
     The header must name the schema's columns; quoted values keep their
-    leading and trailing spaces.
+    leading and trailing spaces, and a doubled quote stands for one.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (
@@ -33,6 +33,7 @@ def read_csv_typed(spark: SparkSession, paths, schema: T.StructType = OBSERVATIO
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("multiLine", False)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .schema(text_schema)
