@@ -31,7 +31,7 @@ SYMBOLS = 4
 #: Different segments of one hash that are kept together; beyond this, each string travels by itself.
 TOGETHER = 20_000
 SHARD_BYTES = 200_000
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 1_000_000
 BYTE_VALUES = np.random.default_rng(8).integers(0, 2**63, 256, np.uint64)
 
 
