@@ -27,6 +27,8 @@ BANDS, ROWS = 25, 4
 STEP = 20
 #: Texts compared with each other in one piece of work.
 BLOCK = 1000
+#: Runs of other texts that are looked up together.
+RUNS_AT_ONCE = 500_000
 
 
 class Shingler:
@@ -89,12 +91,13 @@ def least_matches(threshold: float, tolerance: float) -> list[int]:
     return bounds
 
 
-def similar_pairs(runs: list[np.ndarray], least: np.ndarray, first: range, second: range, threshold: float,
-                  bounds: list[int]) -> Iterator[tuple[int, int]]:
-    """Pairs of a text in ``first`` and a later one in ``second`` whose runs reach the Jaccard threshold."""
+def similar_texts(runs: list[np.ndarray], least: np.ndarray, first: range, second: range, threshold: float,
+                  bounds: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text in ``first`` with the later ones in ``second`` whose runs reach the Jaccard threshold, if any."""
     _, ids = np.unique(np.concatenate(runs), return_inverse=True)
     ids = np.split(ids, np.cumsum([len(r) for r in runs])[:-1])
     sizes, held = np.array([len(r) for r in runs]), np.zeros(sum(map(len, runs)) + 1, bool)
+    least = np.ascontiguousarray(least.T)
     for i in first:
         others = np.arange(max(i + 1, second.start), second.stop)
         ratio = np.minimum(sizes[others], sizes[i]) / np.maximum(np.maximum(sizes[others], sizes[i]), 1)
@@ -102,14 +105,18 @@ def similar_pairs(runs: list[np.ndarray], least: np.ndarray, first: range, secon
         equal = np.zeros(len(others), np.int64)
         for step, bound in enumerate(bounds):
             part = slice(step * STEP, (step + 1) * STEP)
-            equal += (least[others, part] == least[i, part]).sum(axis=1)
+            equal += (least[part][:, others] == least[part, i, None]).sum(axis=0, dtype=np.uint8)
             others, equal = others[equal >= bound], equal[equal >= bound]
         held[ids[i]] = True
-        for j in others.tolist():
-            shared = np.count_nonzero(held[ids[j]])
-            if shared >= threshold * (sizes[i] + sizes[j] - shared) - 1e-9:
-                yield i, j
+        found = []
+        for some in np.split(others, np.flatnonzero(np.diff(np.cumsum(sizes[others]) // RUNS_AT_ONCE)) + 1):
+            if len(some):
+                starts = np.cumsum(sizes[some]) - sizes[some]
+                shared = np.add.reduceat(held[np.concatenate([ids[j] for j in some])], starts, dtype=np.int64)
+                found.append(some[shared >= threshold * (sizes[i] + sizes[some] - shared) - 1e-9])
         held[ids[i]] = False
+        if sum(map(len, found)):
+            yield i, np.concatenate(found)
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6, block: int = BLOCK) -> DataFrame:
@@ -165,21 +172,18 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
             higher, copies, runs, least = zip(*(held[n] for n in names))
             low = len(names) - sum(higher)
             first, second = (range(low), range(low, len(names))) if low < len(names) else (range(low), range(low))
-            root, links = list(range(len(names))), [0] * len(names)
-            for i, j in similar_pairs(list(runs), np.array(least), first, second, threshold, bounds):
-                links[i] += copies[j]
-                links[j] += copies[i]
-                while root[i] != i:
-                    root[i] = i = root[root[i]]
-                while root[j] != j:
-                    root[j] = j = root[root[j]]
-                root[max(i, j)] = min(i, j)
-            for i in range(len(root)):
-                root[i] = root[root[i]]
-            used = [i for i in range(len(names)) if links[i]]
+            copies = np.array(copies)
+            root, links = np.arange(len(names)), np.zeros(len(names), np.int64)
+            for i, others in similar_texts(list(runs), np.array(least), first, second, threshold, bounds):
+                links[i] += copies[others].sum()
+                links[others] += copies[i]
+                joined = np.unique(np.append(root[others], root[i]))
+                if len(joined) > 1:
+                    root[np.isin(root, joined)] = joined[0]
+            used = np.flatnonzero(links)
             return pa.RecordBatch.from_pydict({
                 "a": pa.array([names[i] for i in used], pa.binary()), "b": pa.array([names[root[i]] for i in used], pa.binary()),
-                "links": pa.array([links[i] for i in used], pa.int64())})
+                "links": pa.array(links[used], pa.int64())})
 
         piece, held = None, {}
         for batch in batches:
