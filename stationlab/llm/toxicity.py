@@ -1,6 +1,7 @@
 """Toxicity grades by a cumulative-link ordinal regression over the words of a text.
 
-One weight per word serves all grades; ordered thresholds part the grades on the
+A text is marked by its words and by the beginnings that many of its words share,
+so a stem counts whatever its endings. One weight per mark serves all grades; ordered thresholds part the grades on the
 same scale. The model gives the expected severity, the sum over thresholds of the
 probability of lying above them.
 """
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,10 +24,26 @@ from stationlab.runtime import load_table
 
 REJECT_FROM = 0.3
 WORDS = re.compile(r"\w+")
+#: Letters of the word beginnings that can be marks.
+STEMS = range(4, 8)
+#: A beginning is a mark for each of these if at least one in so many words has it.
+ONE_IN = (256, 128, 64)
 
 
-def distinct_words(text: str | None) -> set[str]:
-    return set(WORDS.findall((text or "").lower()))
+def marks_of(text: str | None, beginnings: set[str] | None = None) -> set[str]:
+    """Distinct words, and marks such as "grob*64" if one in 64 words or more begins with "grob".
+
+    With ``beginnings``, only words that start with one of these four letters are
+    looked at for the second kind.
+    """
+    counts = Counter(WORDS.findall((text or "").lower()))
+    stems: Counter = Counter()
+    for word, n in counts.items():
+        if beginnings is None or word[:STEMS[0]] in beginnings:
+            for length in range(STEMS[0], min(len(word), STEMS[-1]) + 1):
+                stems[word[:length]] += n
+    total = counts.total()
+    return counts.keys() | {f"{stem}*{share}" for stem, n in stems.items() for share in ONE_IN if n * share >= total}
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -34,14 +52,17 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class SeverityModel:
-    """Word weights and ascending thresholds; without thresholds every severity is 0."""
+    """Weights of marks and ascending thresholds; without thresholds every severity is 0."""
 
     weights: dict[str, float] = field(default_factory=dict)
     thresholds: list[float] = field(default_factory=list)
 
+    def __post_init__(self) -> None:
+        self.beginnings = {mark[:STEMS[0]] for mark in self.weights if "*" in mark}
+
     def severity(self, text: str | None) -> float:
         """Expected grade of ``text``; a null counts as empty."""
-        score = sum(self.weights[w] for w in sorted(self.weights.keys() & distinct_words(text)))
+        score = sum(self.weights[m] for m in sorted(self.weights.keys() & marks_of(text, self.beginnings)))
         return float(sigmoid(score - np.array(self.thresholds)).sum())
 
     def column(self, text: Column) -> Column:
@@ -89,15 +110,15 @@ def fit_severity(docs: DataFrame, labels: DataFrame, n_grades: int, max_labelled
     """Fit on ``labels`` (doc_id, grade from 0 to n_grades - 1) joined to the texts of ``docs``.
 
     At most about ``max_labelled`` labelled rows are used, chosen by a hash of the
-    id. The model's words are those whose texts have grades above 0 so much more
-    or less often than all texts that no word should by chance, at most
+    id. The model's marks are those whose texts have grades above 0 so much more
+    or less often than all texts that no mark should by chance, at most
     ``max_words``. Rows without a grade are left out. Without labelled texts the
     model gives 0 for everything.
     """
     graded = labels.where(F.col("grade").isNotNull()).select("doc_id", F.col("grade").cast("int").alias("grade"))
     share = min(1.0, max_labelled / max(1, graded.count()))
     sample = graded.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    listed = F.udf(lambda text: sorted(distinct_words(text)), "array<string>", useArrow=True)
+    listed = F.udf(lambda text: sorted(marks_of(text)), "array<string>", useArrow=True)
     # The sample is bounded by max_labelled, whatever the corpus.
     texts = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
                    .select("doc_id", "grade", listed("text").alias("words")), "labelled-words")

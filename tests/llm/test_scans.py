@@ -37,6 +37,18 @@ def test_severity_finds_marked_texts(spark):
     assert fit_severity(docs, docs.limit(0).select("doc_id", F.lit(1).alias("grade")), 3).severity("grob") == 0
 
 
+def test_severity_finds_stems_with_changing_endings(spark):
+    # Invented texts: words that begin with "grobi" mark the graded ones, each with an ending of its own.
+    rng = random.Random(7)
+    ending = lambda: "".join(rng.choices("klmnop", k=6))
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=60) + [("grobi" if i % 4 == 0 else "") + ending() for _ in range(2)]), i % 4 == 0)
+            for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
+    model = fit_severity(docs, docs.select("doc_id", F.col("toxic").cast("int").alias("grade")), 3)
+    assert model.severity("a b c grobixyz d") > 0.5 > 0.3 > model.severity("a b c xyzgrobi d")
+    assert model.severity("a b " * 500 + "grobixyz") < 0.3  # one word of a long text
+
+
 def test_neighbours_wrap_around_and_equal_texts_agree(spark):
     from hashlib import sha256
 
