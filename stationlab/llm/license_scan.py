@@ -32,12 +32,41 @@ def words_of(text: str | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Template:
-    """A statement that marks a license. A phrase must stand word by word; a notice may be worded freely."""
+    """A statement that marks a license. A phrase must stand word by word; a notice may be worded freely.
+
+    With ``exact``, the Creative Commons license named there must be that of the label.
+    """
 
     label: str
     text: str
     phrase: bool = False
+    exact: bool = False
+
+
+#: Creative Commons licenses as texts name them, such as "cc by nc" or "attribution non commercial".
+NAMED = re.compile(rb"(?<!\S)((?:cc|commons) )?((?:(?:by|attribution|nc|non ?commercial|sa|share ?alike|nd|no ?deriv(?:s|atives|ative works)?)"
+                   rb"(?!\S) ?)+)")
+ELEMENTS = (("nc", re.compile(rb"nc|commercial")), ("nd", re.compile(rb"nd|deriv")), ("sa", re.compile(rb"sa|alike")))
+
 
+def named_licenses(words: list[bytes], start: int, stop: int) -> set[str]:
+    """Labels of the Creative Commons licenses whose names lie in ``words[start:stop]`` or reach into it.
+
+    A "by" or "sa" of its own needs "cc" before it.
+    """
+    joined = lambda a, b: b"".join(word + b" " for word in words[a:b])
+    before, held, found = joined(max(0, start - 8), start), joined(start, stop), set()
+    for match in NAMED.finditer(before + held + joined(stop, stop + 8)):
+        prefix, name = match.groups()
+        if match.end() <= len(before) or match.start() >= len(before + held):
+            continue
+        parts = [part for part, pattern in ELEMENTS if pattern.search(name)]
+        if prefix or parts and re.match(rb"by|attribution", name):
+            found.add("-".join(("cc-by", *parts)))
+    return found
+
+
+CC_LABELS = ("cc-by", "cc-by-sa", "cc-by-nd", "cc-by-nc", "cc-by-nc-sa", "cc-by-nc-nd")
 
 # Names of licenses, then usual wordings of their notices.
 TEMPLATES = (
@@ -48,8 +77,8 @@ TEMPLATES = (
     Template("apache", "you may not use this file except in compliance with the license"),
     Template("gpl", "this program is free software you can redistribute it and or modify it"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Template("cc-by-nc", "licensed under cc by nc 4 0"),
-    Template("cc-by", "licensed under a creative commons attribution license"),
+    *(Template(label, f"licensed under {label.replace('-', ' ')} 4 0", exact=True) for label in CC_LABELS),
+    *(Template(label, "licensed under a creative commons attribution license", exact=True) for label in CC_LABELS),
 )
 
 MATCHES = "array<struct<label: string, phrase: boolean, start: bigint, containment: double>>"
@@ -90,6 +119,8 @@ class TemplateIndex:
             template, shared = self.templates[number], len(set(held).intersection(ordered))
             if shared < needed:
                 continue
+            if template.exact and template.label not in named_licenses(words, start, start + len(held)):
+                continue
             if template.phrase:
                 phrase = self.sequence[number]
                 found |= {(template.label, True, start + i, 1.0) for i in range(len(held) - len(phrase) + 1)

@@ -27,6 +27,22 @@ def test_license_phrases_and_notices(spark):
     assert found(1) == found(2) == [] and found(3) == [("cc-by-nc", False, 0)] and found(4) == [("gpl", True, 1)]
 
 
+def test_creative_commons_licenses_are_told_apart(spark):
+    texts = {
+        "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-SA 4.0": "cc-by-sa", "licensed under CC-BY-ND 4.0": "cc-by-nd",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Licensed under CC BY-NC-SA 3.0": "cc-by-nc-sa",
+        "Licensed under CC BY-NC-ND 4.0 by Acme SA": "cc-by-nc-nd",
+        "Licensed under a Creative Commons Attribution license": "cc-by",
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 license": "cc-by-nc-sa",
+        "Licensed under a Creative Commons Attribution-Non Commercial license": "cc-by-nc",
+        "Licensed under CC BY 4.0, pictures under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "x " * 21 + "licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "Licensed under 4.0 cc rules by us": "",
+    }
+    got = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [",".join(sorted({m.label for m in r.matches})) for r in sorted(got, key=lambda r: r.doc_id)] == list(texts.values())
+
+
 def test_severity_finds_marked_texts(spark):
     # Invented texts: "grob" marks the graded ones.
     rng = random.Random(6)
