@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from zlib import crc32
 
@@ -32,6 +33,15 @@ FURNITURE_TAGS = frozenset("head title script style noscript template nav footer
 FURNITURE_NAMES = frozenset("ad ads advert adverts advertisement banner sponsor sponsored promo menu nav navbar navigation "
                             "breadcrumb breadcrumbs sidebar footer header masthead cookie cookies consent notice popup modal "
                             "newsletter subscribe social share sharing related comment comments disqus".split())
+HEADER_NAMES = frozenset(("header", "masthead"))
+#: Names of parts that often hold article elements of their own, after the main one.
+FOLLOWING_NAMES = frozenset("related comment comments disqus".split())
+ARTICLE_WORDS = frozenset("post posts entry article articles story stories".split())
+#: Words that make compounds with the names above, such as site-header or ad-slot; "has" or "no" don't.
+COMPOUND_WORDS = ARTICLE_WORDS | frozenset(
+    "site page main top bottom left right upper lower primary secondary global sticky fixed mobile desktop box bar slot "
+    "block unit area section widget list item items link links icon icons button buttons form thread body text container "
+    "wrapper wrap inner div gpt google".split())
 
 
 #: Parts that the pages of a host are dealt into.
@@ -40,6 +50,18 @@ SHARES = 64
 FEWEST = 5
 
 
+@lru_cache(maxsize=50_000)
+def part_named(name: str) -> str:
+    """What a class or id says of its part: "header", "following", "furniture", or nothing."""
+    words = {word for word in re.split("[-_]+", name) if word and not word[0].isdigit()}
+    said = words & FURNITURE_NAMES
+    if not said or not words <= said | COMPOUND_WORDS:
+        return ""
+    if said <= HEADER_NAMES:
+        return "" if words & ARTICLE_WORDS else "header"
+    return "following" if said & FOLLOWING_NAMES else "furniture"
+
+
 class Page(HTMLParser):
     """Nodes of a page, and its text in pieces that know their node.
 
@@ -96,13 +118,22 @@ class Page(HTMLParser):
 
     def text(self, unimportant: set[str]) -> str:
         """Blocks outside unimportant branches, white space made single, a line for each."""
-        kept, main = [True], [False]
-        for path, parent, _, _ in self.nodes[1:]:
-            tag, *names = path.rpartition("/")[2].split(".")
-            furniture = tag in FURNITURE_TAGS or tag == "header" and not main[parent] or any(
-                part in FURNITURE_NAMES for name in names for part in re.split("[-_]", name))
+        steps = [path.rpartition("/")[2].split(".") for path, *_ in self.nodes]
+        around = set()  # nodes with an article or main element inside
+        for node in range(len(steps) - 1, 0, -1):
+            if steps[node][0] in MAIN_TAGS or node in around:
+                around.add(self.nodes[node][1])
+        kept, main, main_seen = [True], [False], False
+        for node, (path, parent, _, _) in enumerate(self.nodes[1:], 1):
+            tag, *names = steps[node]
+            named = set(map(part_named, names)) if tag not in ("html", "body", "main") else set()
+            if node in around:
+                named &= {"following"} if main_seen else set()
+            furniture = (tag in FURNITURE_TAGS or (tag == "header" or "header" in named) and not main[parent]
+                         or not named.isdisjoint(("furniture", "following")))
             main.append(main[parent] or tag in MAIN_TAGS)
-            kept.append(kept[parent] and not furniture and (main[-1] or path not in unimportant))
+            main_seen = main_seen or main[-1]
+            kept.append(kept[parent] and not furniture and (main[-1] or node in around or path not in unimportant))
         blocks, block = [], []
         for piece in [*self.pieces, None]:
             if piece is None:
@@ -146,7 +177,7 @@ def extract_text(pages: DataFrame, least: float = 0.5) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     reader comments go by their tags, classes and ids; an article or main element
-    stays; everything else stays if its importance on its host is ``least`` or more.
+    stays, whatever the elements around it are called; everything else stays if its importance on its host is ``least`` or more.
     A null html counts as empty, pages without a readable url share a host, and a
     page without main text has an empty one. Other columns are left out.
     """

@@ -20,3 +20,11 @@ def test_boilerplate_shows_by_its_low_entropy(spark):
     assert got == [(i, f"News {i}\nMore {i * i}") for i in range(3, 23)] + [
         (90, "Welcome to us\nNews 1\nMore 1"), (91, ""), (92, "alone"), (92, "alone")]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_names_of_layouts_and_titles_remove_no_text():
+    text = lambda html: Page(html).text(set())
+    assert text('<body class="has-sidebar"><div class="no-sidebar"><p>All') == "All"
+    assert text('<div class="sidebar"><article><header class="entry-header"><h1>Title</h1></header><div class="header">By me</div>'
+                '<p>All</p><div class="ad-slot">Buy</div></article></div>') == "Title\nBy me\nAll"
+    assert text('<div class="site-header">Us</div><div class="post-header">Title</div><main>All<div id="comments"><article>Me too') == "Title\nAll"
