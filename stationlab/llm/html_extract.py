@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlab.llm.tables import stored
 from stationlab.runtime import load_table
 
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,7 +47,7 @@ COMPOUND_WORDS = ARTICLE_WORDS | frozenset(
 
 #: Parts that the pages of a host are dealt into.
 SHARES = 64
-#: Nodes seen less often than this on a host say nothing about it.
+#: Nodes that fewer different pages of a host have say nothing about it.
 FEWEST = 5
 
 
@@ -144,26 +145,44 @@ class Page(HTMLParser):
         return "\n".join(filter(None, blocks))
 
 
+def different_pages(pages: DataFrame) -> DataFrame:
+    """Host and html of ``pages``, with copies on the same host taken once.
+
+    Only pages that have copies are grouped, so the others stay where they are read.
+    """
+    keyed = pages.select("host", "html", F.xxhash64("html").alias("digest"))
+    copied = stored(keyed.groupBy("host", "digest").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "copied-pages")
+    single = keyed.join(copied, ["host", "digest"], "left_anti")
+    first = keyed.join(copied, ["host", "digest"], "left_semi").groupBy("host", "digest").agg(F.first("html").alias("html"))
+    return single.select("host", "html").union(first.select("host", "html"))
+
+
 def unimportant_branches(pages: DataFrame, least: float) -> DataFrame:
     """Return host and ``branches``, the paths of its style tree whose importance is below ``least``.
 
-    ``pages`` has host and html. A node seen fewer than five times has importance 1.
+    ``pages`` has host and html. Copies of a page count once. A node that fewer than
+    five different pages have has importance 1.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter = Counter()
+            found, pages_with = Counter(), Counter()
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found.update((host, *f) for f in Page(html.as_py()).features())
+                features = [(host, *f) for f in Page(html.as_py()).features()]
+                found.update(features)
+                # A page counts for a node with one of the things it shows there.
+                pages_with.update({f[:3]: f for f in features}.values())
             hosts, paths, texts, shown = zip(*found) if found else ([],) * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(texts, pa.bool_()),
-                 pa.array(shown, pa.int64()), pa.array(found.values(), pa.int64())],
-                names=["host", "path", "is_text", "shown", "n"])
+                 pa.array(shown, pa.int64()), pa.array(found.values(), pa.int64()),
+                 pa.array([pages_with[f] for f in found], pa.int64())],
+                names=["host", "path", "is_text", "shown", "n", "pages"])
 
-    seen = (pages.select("host", "html").mapInArrow(count, "host string, path string, is_text boolean, shown long, n long")
-            .groupBy("host", "path", "is_text", "shown").agg(F.sum("n").alias("n")))
+    seen = (different_pages(pages)
+            .mapInArrow(count, "host string, path string, is_text boolean, shown long, n long, pages long")
+            .groupBy("host", "path", "is_text", "shown").agg(F.sum("n").alias("n"), F.sum("pages").alias("pages")))
     total = F.sum("n")
-    entropy = F.when(total >= FEWEST, 1 - F.sum(F.col("n") * F.log("n")) / (total * F.log(total))).otherwise(F.lit(1.0))
+    entropy = F.when(F.sum("pages") >= FEWEST, 1 - F.sum(F.col("n") * F.log("n")) / (total * F.log(total))).otherwise(F.lit(1.0))
     nodes = seen.groupBy("host", "path", "is_text").agg(entropy.alias("importance"))
     steps = F.split("path", "/")
     branch = F.explode(F.transform(F.sequence(F.lit(2), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/")))

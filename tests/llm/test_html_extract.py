@@ -28,3 +28,11 @@ def test_names_of_layouts_and_titles_remove_no_text():
     assert text('<div class="sidebar"><article><header class="entry-header"><h1>Title</h1></header><div class="header">By me</div>'
                 '<p>All</p><div class="ad-slot">Buy</div></article></div>') == "Title\nBy me\nAll"
     assert text('<div class="site-header">Us</div><div class="post-header">Title</div><main>All<div id="comments"><article>Me too') == "Title\nAll"
+
+
+def test_copies_of_a_page_are_no_evidence(spark):
+    copy = "<body>" + "".join(f"<p>Part {i}</p>" for i in range(12))
+    rows = [(i, "http://copies.example", copy) for i in range(20)]
+    rows += [(i, "http://mixed.example", f"<body><p>News {max(i, 140)}") for i in range(100, 150)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "\n".join(f"Part {k}" for k in range(12)) for i in range(20)} | {i: f"News {max(i, 140)}" for i in range(100, 150)}
