@@ -14,7 +14,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -119,17 +119,23 @@ def similar_texts(runs: list[np.ndarray], least: np.ndarray, first: range, secon
             yield i, np.concatenate(found)
 
 
+def row_key() -> Column:
+    """A hash of doc_id and text; hashes skip nulls, so which of them is null counts as well."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6, block: int = BLOCK) -> DataFrame:
-    """Return row_key, doc_id, class_id and n_links for every row of ``docs`` (doc_id, text).
+    """Return row_key, doc_id, root, class_id and n_links for every row of ``docs`` (doc_id, text).
 
-    ``row_key`` is xxhash64(doc_id, text). A class holds the rows that links join
-    up, directly or not; its id is its smallest doc_id. ``n_links`` counts the other
+    A class holds the rows that links join up, directly or not. ``root`` tells
+    classes apart; ``class_id``, the smallest doc_id, only does if ids are unique
+    and not null. ``n_links`` counts the other
     rows whose similarity reaches the threshold, copies included. Words are parted
     by white space, whatever their case. A text of fewer than five words is one run;
     texts without words, nulls included, are copies of each other. Other columns
     are left out.
     """
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
+    keyed = docs.select(row_key().alias("row_key"), "doc_id", "text")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
@@ -210,18 +216,20 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
                          (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     placed = rows.select("row_key", "doc_id", "node").join(described, "node").drop("node")
     ids = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return placed.join(ids, "root").select("row_key", "doc_id", "class_id", "n_links")
+    return placed.join(ids, "root").select("row_key", "doc_id", "root", "class_id", "n_links")
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with a single row of each class of near duplicates, the one with the smallest doc_id.
 
-    Of rows that share that id, the one with the smallest row_key stays.
+    A null id comes after all others. Of rows that share that id, the one with the
+    smallest row_key stays.
     """
     classes = near_duplicates(docs, **options)
-    keep = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "row_key")).alias("one")).select(F.col("one.row_key").alias("__key"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    keep = classes.groupBy("root").agg(first.alias("one")).select(F.col("one.row_key").alias("__key"))
     again = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
-    return (docs.withColumn("__key", F.xxhash64("doc_id", "text")).join(keep.distinct(), "__key")
+    return (docs.withColumn("__key", row_key()).join(keep, "__key")
             .withColumn("__again", again).where("__again = 1").select(*docs.columns))
 
 

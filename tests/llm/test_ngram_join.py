@@ -54,6 +54,13 @@ def test_repeated_rows_and_empty_table(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_null_and_repeated_ids_stay(spark):
+    rows = [(None, "a b c d e f"), (None, "a b c d e f"), (None, "u v w x y z"), ("1", "g h i j k l"), ("1", "m n o p q r"),
+            ("2", "m n o p q r"), ("3", "u v w x y z"), ("same", None), (None, "same")]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {tuple(r) for r in kept} == {rows[0], rows[3], rows[4], rows[6], rows[7], rows[8]} and len(kept) == 6
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(1, 2), (3, 2), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in connected_components(edges).collect()}
