@@ -4,6 +4,8 @@ The corpus is dealt by content. Each string of the asked length belongs to the
 smallest hash among its short substrings, so equal strings always meet in one
 place; strings that follow each other mostly share that hash and travel as one
 segment of text. Only segments whose hash occurs more than once are compared.
+Segments that occur whole more than once are found by their digests, and equal
+strings in one place by a dictionary; the transforms decide on segments that differ.
 
 Where they meet, segments are put in shards. Each shard has its own transform:
 for all suffixes in order, the symbol before them. A symbol stands for a quarter
