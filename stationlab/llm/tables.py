@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -42,3 +44,11 @@ def rank_in_groups(df: DataFrame, group: str, key: Column, order: list[Column],
             .join(offsets, [group, "__block"])
             .withColumn(out, F.col("__before") + F.col("__inside"))
             .drop("__block", "__inside", "__before"))
+
+
+def table_of(column: pa.Array, size: int) -> np.ndarray:
+    """A row for each list of numbers (none of them null), filled up with zeros."""
+    lengths, values = column.value_lengths().to_numpy(zero_copy_only=False), column.flatten().to_numpy(zero_copy_only=False)
+    rows = np.zeros((len(lengths), size), values.dtype)
+    rows[np.arange(size) < lengths[:, None]] = values
+    return rows
