@@ -1,9 +1,9 @@
 """Which words set a source apart, and how far the sources of a language differ.
 
-Terms are counted under 64-bit digests; their texts stay in the written counts and
-are only read again for the digests that are kept. There the smallest and the
-largest text of a digest tell whether different terms share it; such digests are
-split by text. All arithmetic is exact.
+A first pass shuffles only 64-bit digests of terms, to find those in enough
+documents. A second pass counts these by source and brings their texts along. The
+smallest and the largest text of a digest tell whether different terms share it;
+such digests are split by text. All arithmetic is exact.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from stationlab.runtime import bounded_broadcast, load_table
 #: A-Z become a-z; letters and all bytes beyond ASCII stay, anything else parts terms.
 PARTED = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 #: Bytes of a text that are parted at once, and different terms that a task holds before it passes them on.
-PIECE, HELD = 1 << 20, 200_000
+PIECE, HELD = 1 << 20, 400_000
+#: Digests are first looked up in a bitmap of this many bits (2 MB), by their last bits.
+SLOTS = 1 << 24
 
 COUNTS = "lang string, source string, digest long, term binary, count long, docs long"
 
@@ -38,8 +40,12 @@ def pieces(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
-def term_counts(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
-    """Occurrences and documents of each term by language and source, added up within a task as far as they fit."""
+def term_counts(docs: DataFrame, digest_bits: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """Occurrences and documents of each term by language and source, added up within a task as far as they fit.
+
+    With ``wanted``, a flag for each slot, only terms whose digest is in a wanted
+    slot come out, with their texts; without it, all terms, as digests alone.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -48,22 +54,28 @@ def term_counts(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
 
         def counted() -> Iterator[pa.RecordBatch]:
             for (lang, source), (counts, docs) in groups.items():
-                digests = np.fromiter((xxhash.xxh3_64_intdigest(t) & mask for t in counts), np.uint64, len(counts))
+                terms = list(docs)
+                digests = np.fromiter((xxhash.xxh3_64_intdigest(t) & mask for t in terms), np.uint64, len(terms))
+                if wanted is not None:
+                    used = np.flatnonzero(wanted[digests & np.uint64(SLOTS - 1)])
+                    terms, digests = [terms[i] for i in used], digests[used]
+                n = len(terms)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(counts), pa.string()), pa.array([source] * len(counts), pa.string()),
-                     pa.array(digests.view(np.int64)), pa.array(list(counts), pa.binary()),
-                     pa.array(list(counts.values()), pa.int64()), pa.array([docs[t] for t in counts], pa.int64())],
+                    [pa.array([lang]).take(pa.array(np.zeros(n, np.int32))), pa.array([source]).take(pa.array(np.zeros(n, np.int32))),
+                     pa.array(digests.view(np.int64)), pa.nulls(n, pa.binary()) if wanted is None else pa.array(terms, pa.binary()),
+                     pa.array([counts[t] for t in terms], pa.int64()), pa.array([docs[t] for t in terms], pa.int64())],
                     names=["lang", "source", "digest", "term", "count", "docs"])
 
         for batch in batches:
             for lang, source, text in zip(*batch.columns):
                 counts, holders = groups[lang.as_py(), source.as_py()]
-                before, seen = len(counts), set()
+                before, seen = len(holders), set()
                 for terms in pieces(text.as_py()):
-                    counts.update(terms)
                     seen.update(terms)
+                    if wanted is not None:
+                        counts.update(terms)
                 holders.update(seen)
-                size += len(counts) - before
+                size += len(holders) - before
                 if size > HELD:
                     yield from counted()
                     groups.clear()
@@ -73,27 +85,39 @@ def term_counts(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
     return docs.select("lang", "source", F.col("text").cast("binary").alias("text")).mapInArrow(run, COUNTS)
 
 
-def frequent_terms(counts: DataFrame, least_docs: int) -> DataFrame:
+def slots_of(digests: DataFrame) -> np.ndarray:
+    """A flag for each slot that one of the digests is in."""
+    width = 1 << 15
+    parts = (digests.select(F.col("digest").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")).groupBy(F.expr(f"slot div {width}").alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("slot") % width).alias("bits")).collect())
+    flags = np.zeros(SLOTS, bool)
+    for part, bits in parts:
+        flags[part * width:(part + 1) * width] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+    return flags
+
+
+def by_term(counts: DataFrame, least_docs: int) -> DataFrame:
     """Terms in enough documents of their language, each with its count in every source that has it."""
-    by_source = (counts.repartition("lang", "digest", "split").groupBy("lang", "digest", "split", "source")
-                 .agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
+    by_source = counts.groupBy("lang", "digest", "split", "source").agg(
+        F.sum("count").alias("count"), F.sum("docs").alias("docs"), F.min("term").alias("low"), F.max("term").alias("high"))
     return (by_source.groupBy("lang", "digest", "split")
-            .agg(F.collect_list(F.struct("source", "count")).alias("sources"), F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+            .agg(F.collect_list(F.struct("source", "count")).alias("sources"), F.sum("count").alias("count"), F.sum("docs").alias("docs"),
+                 F.min("low").alias("low"), F.max("high").alias("high"))
             .where(F.col("docs") >= least_docs))
 
 
-def kept_terms(counts: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
-    """The frequent terms of each language, and the smallest and largest text of their digests."""
-    whole = counts.select("lang", "source", "digest", "count", "docs", F.lit(None).cast("binary").alias("split"))
-    kept = stored(frequent_terms(whole, least_docs), "terms")
-    texts = stored(counts.select("digest", "term").join(bounded_broadcast(kept.select("digest").distinct()), "digest", "left_semi")
-                   .groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high")), "term-texts")
-    shared = texts.where("low <> high").select("digest", F.lit(True).alias("shared"))
+def kept_terms(docs: DataFrame, least_docs: int, digest_bits: int) -> DataFrame:
+    """lang, term, count and sources (with a count each) of the terms in enough documents of their language."""
+    whole = docs.select("lang", F.lit("").alias("source"), "text")
+    often = stored(term_counts(whole, digest_bits).groupBy("lang", "digest").agg(F.sum("docs").alias("docs"))
+                   .where(F.col("docs") >= least_docs).select("lang", "digest"), "frequent-digests")
+    counts = stored(term_counts(docs, digest_bits, slots_of(often)).join(bounded_broadcast(often), ["lang", "digest"], "left_semi"), "term-counts")
+    terms = stored(by_term(counts.withColumn("split", F.lit(None).cast("binary")), least_docs), "terms")
+    shared = terms.where("low <> high").select("lang", "digest")
     if not shared.isEmpty():
-        apart = (counts.join(bounded_broadcast(shared), "digest", "left")
-                 .select("lang", "source", "digest", "count", "docs", F.expr("if(shared, term, null)").alias("split")))
-        kept = stored(frequent_terms(apart, least_docs), "split-terms")
-    return kept, texts
+        apart = counts.join(bounded_broadcast(shared), ["lang", "digest"]).withColumn("split", F.col("term"))
+        terms = stored(terms.where("low = high").unionByName(by_term(apart, least_docs)), "split-terms")
+    return terms.select("lang", F.col("low").cast("string").alias("term"), "count", "sources")
 
 
 def share(count: str, total: str) -> str:
@@ -141,7 +165,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top_terms: int = 50
     empty table gives no rows.
     """
     rows = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    kept, texts = kept_terms(stored(term_counts(rows, digest_bits), "term-counts"), least_docs)
+    kept = kept_terms(rows, least_docs, digest_bits)
 
     totals = kept.select("lang", F.explode("sources").alias("s")).groupBy("lang", "s.source").agg(F.sum("s.count").alias("n"))
     langs = (rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
@@ -159,16 +183,11 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top_terms: int = 50
                      F.coalesce("value", F.lit(0)).alias("value")))
 
     own = f"transform(sources, s -> struct(s.source, {share('s.count', 'try_element_at(map_from_entries(groups), s.source)')} as p))"
-    more = (terms.select("lang", "digest", "split", F.expr(share("count", "total")).alias("q"), F.explode(F.expr(own)).alias("s"))
-            .select("lang", "s.source", "digest", "split", (F.col("s.p") - F.col("q")).alias("value")).where("value > 0"))
-    group = Window.partitionBy("lang", "source")
-    # Terms that tie with the last one stay until their texts decide.
-    leading = more.withColumn("place", F.rank().over(group.orderBy(F.desc("value")))).where(F.col("place") <= top_terms)
-    named = leading.join(texts, "digest").select(
-        "lang", "source", F.lit("term").alias("part"), F.coalesce("split", "low").cast("string").alias("item"), "value")
-
-    rank = F.row_number().over(group.orderBy(F.desc("value"), "item"))
-    return pairs.withColumn("rank", rank).unionByName(named.withColumn("rank", rank).where(F.col("rank") <= top_terms))
+    more = (terms.select("lang", "term", F.expr(share("count", "total")).alias("q"), F.explode(F.expr(own)).alias("s"))
+            .select("lang", "s.source", F.lit("term").alias("part"), F.col("term").alias("item"), (F.col("s.p") - F.col("q")).alias("value"))
+            .where("value > 0"))
+    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
+    return pairs.withColumn("rank", rank).unionByName(more.withColumn("rank", rank).where(F.col("rank") <= top_terms))
 
 
 def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
