@@ -100,16 +100,8 @@ def backward_fill(df: DataFrame, columns: list[str], partition: list[str], date:
     return _directional_fill(df, columns, partition, date, tiebreak, forward=False)
 
 
-def series_fill_table(df: DataFrame, columns: list[str], partition: list[str], date: str,
-                      tiebreak: str) -> DataFrame:
-    """Per (partition, date): the three fill values of :func:`series_fill`.
-
-    ``_mean_i`` is the bucket mean. After the mean fill a bucket is either
-    complete or entirely empty, so an empty bucket's forward value is the last
-    row (by tiebreak) of the latest earlier non-empty bucket, with that row's
-    gap already taken by its bucket mean; the backward value mirrors it.
-    """
-    bucket = partition + [date]
+def series_buckets(df: DataFrame, columns: list[str], partition: list[str], date: str, tiebreak: str) -> DataFrame:
+    """Per (partition, date) and column: the mean, and the values of the first and the last row (by tiebreak)."""
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c)
@@ -118,18 +110,29 @@ def series_fill_table(df: DataFrame, columns: list[str], partition: list[str], d
             F.min_by(x, F.col(tiebreak)).alias(f"_first_{i}"),
             F.max_by(x, F.col(tiebreak)).alias(f"_last_{i}"),
         ]
-    g = df.where(_keys_present(bucket)).groupBy(*bucket).agg(*aggs)
+    bucket = partition + [date]
+    return df.where(_keys_present(bucket)).groupBy(*bucket).agg(*aggs)
+
+
+def bucket_fills(buckets: DataFrame, columns: list[str], partition: list[str], date: str) -> DataFrame:
+    """Per bucket and column, the value that fills a gap there (see :func:`series_fill`).
+
+    After the mean fill a bucket is either complete or entirely empty, so an
+    empty bucket's forward value is the last row of the latest earlier
+    non-empty bucket, with that row's gap already taken by its bucket mean; the
+    backward value mirrors it.
+    """
     fwd = Window.partitionBy(*partition).orderBy(F.col(date).asc()).rowsBetween(Window.unboundedPreceding, 0)
     bwd = Window.partitionBy(*partition).orderBy(F.col(date).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    out = [*bucket]
+    fills = []
     for i in range(len(columns)):
         m = F.col(f"_mean_{i}")
-        out += [
-            m.alias(f"_mean_{i}"),
-            F.last(F.coalesce(F.col(f"_last_{i}"), m), ignorenulls=True).over(fwd).alias(f"_ffill_{i}"),
-            F.last(F.coalesce(F.col(f"_first_{i}"), m), ignorenulls=True).over(bwd).alias(f"_bfill_{i}"),
-        ]
-    return g.select(*out)
+        fills.append(F.coalesce(
+            m,
+            F.last(F.coalesce(F.col(f"_last_{i}"), m), ignorenulls=True).over(fwd),
+            F.last(F.coalesce(F.col(f"_first_{i}"), m), ignorenulls=True).over(bwd),
+        ).alias(f"_fill_{i}"))
+    return buckets.select(*partition, date, *fills)
 
 
 # Broadcast budget for a per-day fill table (bytes); above it the join shuffles.
@@ -154,13 +157,14 @@ def series_fill(df: DataFrame, columns: list[str], partition: list[str], date: s
     in a small written table (bounded by partitions x days); it is broadcast
     when a count proves it fits the budget, else joined by shuffle.
     """
-    bucket = partition + [date]
-    t = series_fill_table(df, columns, partition, date, tiebreak)
-    fills = cut_lineage(
-        t.select(*bucket, *[F.coalesce(F.col(f"_mean_{i}"), F.col(f"_ffill_{i}"), F.col(f"_bfill_{i}"))
-                            .alias(f"_fill_{i}") for i in range(len(columns))]),
-        "series-fills",
-    )
+    fills = bucket_fills(series_buckets(df, columns, partition, date, tiebreak), columns, partition, date)
+    return _take_fills(df, fills, columns, partition + [date], fallback, observed)
+
+
+def _take_fills(df: DataFrame, fills: DataFrame, columns: list[str], bucket: list[str], fallback: float | None,
+                observed: str | None = None) -> DataFrame:
+    """Join a table of fill values by ``bucket`` and take them where ``df`` has gaps."""
+    fills = cut_lineage(fills, "series-fills")
     max_rows = FILL_TABLE_BROADCAST_BYTES // (8 * (len(columns) + len(bucket)) + 32)
     joined = df.join(bounded_broadcast(fills, max_rows), bucket, "left")
     exprs = {}
@@ -174,6 +178,31 @@ def series_fill(df: DataFrame, columns: list[str], partition: list[str], date: s
     return _restore(joined.withColumns(exprs), [*df.columns, *([observed] if observed else [])])
 
 
+class SeriesFillModel:
+    """The series fill of :func:`series_fill`, fitted on one set of rows for filling others.
+
+    A gap takes the value it would have if its row alone joined the fitted rows,
+    so rows that are filled together don't affect each other. Days without
+    fitted rows join the fitted series as empty buckets and find the nearest
+    value there.
+    """
+
+    def __init__(self, columns: list[str], partition: list[str], date: str, buckets: DataFrame):
+        self.columns, self.partition, self.date, self.buckets = columns, partition, date, buckets
+
+    @classmethod
+    def fit(cls, rows: DataFrame, columns: list[str], partition: list[str], date: str = "Date",
+            tiebreak: str = "row_id") -> "SeriesFillModel":
+        buckets = series_buckets(rows, columns, partition, date, tiebreak)
+        return cls(columns, partition, date, cut_lineage(buckets, "series-buckets"))
+
+    def transform(self, df: DataFrame, fallback: float | None = None, observed: str | None = None) -> DataFrame:
+        bucket = self.partition + [self.date]
+        empty = df.where(_keys_present(bucket)).select(*bucket).distinct().join(self.buckets, bucket, "left_anti")
+        series = self.buckets.unionByName(empty, allowMissingColumns=True)
+        return _take_fills(df, bucket_fills(series, self.columns, self.partition, self.date), self.columns, bucket, fallback, observed)
+
+
 def check_observed_kept(before: DataFrame, filled: DataFrame, columns: list[str], observed: str = "observed") -> None:
     """Fail unless ``filled`` has as many rows as ``before``, and the same observed values by count and sum."""
     def totals(df: DataFrame, values: list[Column]) -> list:

@@ -6,7 +6,6 @@ the only thing that reaches the driver.
 
 from __future__ import annotations
 
-import json
 import math
 from fractions import Fraction
 
@@ -128,12 +127,6 @@ class StandardScalerModel:
     def save(self, spark: SparkSession, path: str) -> None:
         self.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(path)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "StandardScalerModel":
-        rows = spark.read.parquet(path).collect()
-        return cls({r["column_name"]: {"n": r["n"], "mean": r["mean"], "std": r["std"], "scale": r["scale"]}
-                    for r in rows})
-
 
 class OneHotModel:
     """Dense 0/1 indicator columns, one per category except the first.
@@ -180,11 +173,9 @@ class OneHotModel:
             cats[c] = present
         return cls(cats, null_name)
 
-    def output_columns(self) -> list[str]:
-        out = []
-        for c, cats in self.categories.items():
-            out += [self.names[self._raw_name(c, v)] for v in cats[1:]]
-        return out
+    def output_columns(self, *columns: str) -> list[str]:
+        """Indicator names of ``columns``, by default of all encoded ones."""
+        return [self.names[self._raw_name(c, v)] for c in columns or self.categories for v in self.categories[c][1:]]
 
     def transform(self, df: DataFrame) -> DataFrame:
         exprs = {}
@@ -194,8 +185,9 @@ class OneHotModel:
                 exprs[self.names[self._raw_name(c, v)]] = hit.cast("double")
         return df.withColumns(exprs)
 
-    def to_json(self) -> str:
-        return json.dumps({"categories": self.categories, "null_name": self.null_name})
+    def state(self) -> dict:
+        """What the constructor takes, ready for JSON."""
+        return {"categories": self.categories, "null_name": self.null_name}
 
 
 def class_weights(df: DataFrame, label: str, n_classes: int = 2) -> DataFrame:

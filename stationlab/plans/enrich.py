@@ -93,12 +93,16 @@ def attach_station_regions(rows: DataFrame, t: StationTables, lookup: DataFrame
     return clean.attach_region(rows, lookup.select("station", "region"), bound_by=t.station_coords())
 
 
-def enrich(t: StationTables, lookup: DataFrame | None = None, labelled: bool = True) -> DataFrame:
-    """Labelled (or, with ``labelled=False``, unlabelled) rows with canonical
-    station, coordinates, region, season, numeric RainToday and NaN-free measures."""
-    obs = t.observations()
+def enrich(t: StationTables, lookup: DataFrame | None = None, labelled: bool = True,
+           obs: DataFrame | None = None) -> DataFrame:
+    """Labelled (or, with ``labelled=False``, unlabelled) rows of the feed, or of ``obs``, as :func:`enrich_rows` gives them."""
+    obs = t.observations() if obs is None else obs
     rows = clean.drop_unlabelled(obs) if labelled else clean.unlabelled_rows(obs)
-    rows = clean.canonicalize(rows, t.station_aliases(), "Location", "station")
+    return enrich_rows(clean.canonicalize(rows, t.station_aliases(), "Location", "station"), t, lookup)
+
+
+def enrich_rows(rows: DataFrame, t: StationTables, lookup: DataFrame | None = None) -> DataFrame:
+    """Rows with a canonical ``station``, plus coordinates, region, season, numeric RainToday and NaN-free measures."""
     rows = clean.lookup_coordinates(rows, t.station_coords())
     rows = attach_station_regions(rows, t, lookup)
     return rows.select(
@@ -229,7 +233,18 @@ def enrich_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_station_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (station, lat, lon) among enriched rows."""
     t = StationTables(spark, data_dir)
-    return enrich(t).select("station", "lat", "lon").distinct()
+    return clean.lookup_coordinates(labelled_stations(t), t.station_coords()).select("station", "lat", "lon")
+
+
+def station_point_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations of labelled rows as points tagged with their coordinate system, written as a table.
+
+    Stations without coordinates can't be placed and are left out.
+    """
+    t = StationTables(spark, data_dir)
+    placed = labelled_stations(t).join(bounded_broadcast(t.station_coords()), "station")
+    layer = geo.make_points(placed).select("station", "point", "crs")
+    return write_parquet(layer, new_output_dir(spark, "station_point_layer"))
 
 
 def station_day_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,17 +8,20 @@ the feed is shuffled only by fine-grained keys.
 
 from __future__ import annotations
 
+import json
 import logging
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.functions import compass_map, encode_binary
 from stationlab.operators import clean, impute, metrics, model, prepare, profile
 from stationlab.operators.prepare import SPLIT_TEST, SPLIT_TRAIN, OneHotModel, StandardScalerModel
-from stationlab.plans.enrich import enrich, station_region_lookup, wind_cyclic_frame
+from stationlab.operators.ranking import number_rows
+from stationlab.plans.enrich import ENRICHED_COLUMNS, enrich, wind_cyclic_frame
 from stationlab.plans.tables import StationTables
-from stationlab.runtime import cut_lineage, new_output_dir, write_parquet
+from stationlab.runtime import cut_lineage, new_output_dir, spread, write_parquet
 from stationlab.schema import MEASURES, MODE_FILLED, SERIES_MEASURES, TARGET, WIND_DIRECTIONS
 
 log = logging.getLogger("stationlab")
@@ -29,9 +32,13 @@ WIND_COMPONENTS = [f"{c}_{k}" for c in WIND_DIRECTIONS for k in ("sin", "cos")]
 
 
 def enriched_rows(t: StationTables, *columns: str) -> DataFrame:
-    """``columns`` (by default all) of the enriched labelled rows, materialised once for the multi-pass jobs."""
-    rows = enrich(t)
-    return cut_lineage(rows.select("row_id", *columns) if columns else rows, scan=True)
+    """``columns`` (by default all) of the enriched labelled rows, materialised once for the multi-pass jobs.
+
+    Only the bare scan is spread over the cluster: to count the partitions of a
+    plan with shuffles, Spark would have to run them.
+    """
+    rows = enrich(t, obs=spread(t.observations()))
+    return cut_lineage(rows.select("row_id", *columns) if columns else rows)
 
 
 def split_rows(enriched: DataFrame) -> DataFrame:
@@ -102,13 +109,28 @@ def impute_categorical_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("row_id", "split", *MODE_FILLED)
 
 
-def impute_measure_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_measure_series(spark: SparkSession, data_dir: str, stats_from: str = "split") -> DataFrame:
+    """The 14 non-cloud measures without gaps where their region has values.
+
+    By default each split is filled from its own rows. With ``stats_from="train"``
+    both are filled from the training rows, so test rows don't affect each other.
+    """
     df = _split_enriched(spark, data_dir, "region", "Date", *SERIES_MEASURES)
-    filled = cut_lineage(impute.series_fill(df, SERIES_MEASURES, ["split", "region"], "Date", "row_id", observed="observed"), "series-filled")
+    filled = cut_lineage(fill_series_by_split(df, stats_from, observed="observed"), "series-filled")
     impute.check_observed_kept(df, filled, SERIES_MEASURES)
     return filled.select("row_id", "split", *SERIES_MEASURES)
 
 
+def fill_series_by_split(df: DataFrame, stats_from: str = "split", fallback: float | None = None,
+                         observed: str | None = None) -> DataFrame:
+    """The series fill of rows with a ``split``, from their own split or from the training rows."""
+    if stats_from == "split":
+        return impute.series_fill(df, SERIES_MEASURES, ["split", "region"], "Date", "row_id", fallback, observed)
+    if stats_from != SPLIT_TRAIN:
+        raise ValueError(f"stats_from must be 'split' or 'train', not {stats_from!r}")
+    return impute.SeriesFillModel.fit(_train(df), SERIES_MEASURES, ["region"]).transform(df, fallback, observed)
+
+
 def imputation_distribution_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the 14 series-filled measures on training rows, before and
     after the fill, in the bins of the values before it."""
@@ -160,31 +182,36 @@ def wind_dir_global_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_series_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """1-based position in (region nulls last, Date, row_id) order.
-
-    Positions come from per-(region, day) offsets (a window over the small
-    per-day count table) plus a row number within each (region, day), so no
-    single task ever sorts the whole feed.
-    """
+    """1-based position in (region nulls last, Date, row_id) order."""
     df = enrich(StationTables(spark, data_dir)).select("row_id", "region", "Date")
-    counts = df.groupBy("region", "Date").agg(F.count(F.lit(1)).alias("_n"))
-    order = Window.orderBy(F.col("region").asc_nulls_last(), F.col("Date").asc_nulls_last())
-    offsets = counts.select(
-        "region", "Date",
-        (F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_offset"),
-    )
-    within = Window.partitionBy("region", "Date").orderBy("row_id")
-    ranked = df.withColumn("_pos", F.row_number().over(within))
-    j = ranked.join(offsets, ranked["region"].eqNullSafe(offsets["region"]) & ranked["Date"].eqNullSafe(offsets["Date"]))
-    return j.select("row_id", ranked["region"], ranked["Date"], (F.col("_offset") + F.col("_pos")).cast("long").alias("seq"))
+    order = [F.col("region").asc_nulls_last(), F.col("Date").asc_nulls_last(), F.col("row_id").asc()]
+    return number_rows(df, order).select("row_id", "region", "Date", (F.col("position") + 1).alias("seq"))
 
 
 def season_region_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = enrich(StationTables(spark, data_dir))
+    df = enriched_rows(StationTables(spark, data_dir), "season", "region")
     enc = OneHotModel.fit(df, ["season", "region"])
     return enc.transform(df).select("row_id", *enc.output_columns())
 
 
+def prepared_data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of all enriched rows and of the training rows, before scaling and imputation.
+
+    Both datasets are counted in the same pass.
+    """
+    df = _split_enriched(spark, data_dir).select(*ENRICHED_COLUMNS, "split")
+    datasets = {"enriched": F.lit(True), "train": F.col("split") == SPLIT_TRAIN}
+    counts, entries = [], []
+    for d, (dataset, member) in enumerate(datasets.items()):
+        counts.append(F.count_if(member).alias(f"_rows_{d}"))
+        for i, c in enumerate(ENRICHED_COLUMNS):
+            counts.append(F.count_if(member & F.col(c).isNull()).alias(f"_nulls_{d}_{i}"))
+            entries.append(F.struct(F.lit(dataset).alias("dataset"), F.lit(c).alias("column_name"),
+                                    F.col(f"_rows_{d}").alias("rows"), F.col(f"_nulls_{d}_{i}").alias("nulls")))
+    return df.agg(*counts).select(F.explode(F.array(*entries)).alias("_e")).select("_e.*").withColumn(
+        "null_percent", F.try_divide(F.lit(100.0) * F.col("nulls"), F.col("rows")))
+
+
 def remaining_gaps_after_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split, the feature columns that still have gaps after the mode fill
     and the series fill (no fallback), with wind components from the filled
@@ -209,55 +236,79 @@ class RainFeatures:
 
     Order: one-hot fitted on all rows; exact split; scaler fitted on train;
     mode fill (train modes, scaled clouds); wind sine/cosine from the filled
-    directions; series fill of the 14 non-cloud measures within each split;
-    leftover measure gaps set to 0 (the scaled train mean).
+    directions; series fill of the 14 non-cloud measures within each split (or,
+    with ``stats_from="train"``, from the training rows alone); leftover measure
+    gaps set to 0 (the scaled train mean).
+
+    :meth:`save` writes all that was fitted; :meth:`load` gives a preparation
+    for new rows that reads nothing else.
     """
 
-    def __init__(self, spark: SparkSession, t: StationTables):
-        self.spark = spark
-        self.t = t
-
-    def fit_transform(self, enriched: DataFrame) -> DataFrame:
-        self.onehot = OneHotModel.fit(enriched, ["season", "region"])
-        df = split_rows(self.onehot.transform(enriched))
-        train = _train(df)
-        self.scaler = StandardScalerModel.fit(train, MEASURES)
-        df = self.scaler.transform(df)
-        self.modes = impute.ModeFillModel.fit(_train(df), MODE_FILLED, ["region", "Date"])
-        df = self.modes.transform(df)
-        self.compass = compass_map(self.t.compass_points())
-        return self._finish(df)
-
-    def _finish(self, df: DataFrame) -> DataFrame:
-        df = wind_cyclic_frame(df, self.compass).drop(*WIND_DIRECTIONS)
+    def __init__(self, onehot: OneHotModel, scaler: StandardScalerModel, modes: impute.ModeFillModel,
+                 compass_points: DataFrame, scaled_train: DataFrame | None = None):
+        self.onehot, self.scaler, self.modes = onehot, scaler, modes
+        self.scaled_train, self.compass_points = scaled_train, compass_points
+        self.compass = compass_map(compass_points)
+
+    @classmethod
+    def fit_transform(cls, enriched: DataFrame, compass_points: DataFrame, keep: tuple[str, ...] = (),
+                      stats_from: str = "split") -> tuple["RainFeatures", DataFrame]:
+        """The fitted preparation, and all rows prepared: row_id, split, label, ``keep`` and the features."""
+        onehot = OneHotModel.fit(enriched, ["season", "region"])
+        df = split_rows(onehot.transform(enriched))
+        scaler = StandardScalerModel.fit(_train(df), MEASURES)
+        df = scaler.transform(df)
+        modes = impute.ModeFillModel.fit(_train(df), MODE_FILLED, ["region", "Date"])
+        fitted = cls(onehot, scaler, modes, compass_points, _train(df))
+        df = fill_series_by_split(modes.transform(df), stats_from, fallback=0.0)
+        return fitted, fitted._finish(df, ["row_id", "split", "label", *keep])
+
+    @cached_property
+    def series(self) -> impute.SeriesFillModel:
+        """The training rows' series; only new rows need it."""
+        return impute.SeriesFillModel.fit(self.scaled_train, SERIES_MEASURES, ["region"])
+
+    def transform(self, enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Prepare new rows with the fitted state alone: a row comes out the same alone or among others."""
+        df = self.modes.transform(self.scaler.transform(self.onehot.transform(enriched)))
+        return self._finish(self.series.transform(df, fallback=0.0), ["row_id", *keep])
+
+    def _finish(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        df = wind_cyclic_frame(df, self.compass)
         # Observed values are kept by construction (coalesce); the check that
         # matters here is that no gap reaches the model.
-        df = impute.series_fill(df, SERIES_MEASURES, ["split", "region"], "Date", "row_id", fallback=0.0)
         checks = {
             c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"missing value of {c} reaches the model")))
             .otherwise(F.col(c))
             for c in MEASURES
         }
         df = df.withColumns(checks).withColumn("label", encode_binary(TARGET))
-        return df.select("row_id", "split", "label", *self.feature_columns())
+        return df.select(*keep, *self.feature_columns())
 
     def feature_columns(self) -> list[str]:
         return MEASURES + ["rain_today"] + self.onehot.output_columns() + WIND_COMPONENTS
 
-    def transform_new(self, enriched: DataFrame, split_name: str) -> DataFrame:
-        """Prepare rows outside the fit (e.g. unlabelled rows to score) with the
-        fitted encoder, scaler and train modes; series gaps fill from the new
-        rows' own series."""
-        df = self.onehot.transform(enriched).withColumn("split", F.lit(split_name))
-        df = self.modes.transform(self.scaler.transform(df))
-        return self._finish(df)
-
-
-def prepared_features(spark: SparkSession, data_dir: str) -> tuple[RainFeatures, DataFrame]:
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fitted state as tables under ``path``."""
+        state = json.dumps({"onehot": self.onehot.state(), "scaler": self.scaler.stats, "modes": self.modes.top})
+        spark.createDataFrame([(state,)], "state string").coalesce(1).write.parquet(f"{path}/state")
+        self.modes.group_table.write.parquet(f"{path}/group-modes")
+        self.series.buckets.write.parquet(f"{path}/series")
+        self.compass_points.write.parquet(f"{path}/compass-points")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RainFeatures":
+        state = json.loads(spark.read.parquet(f"{path}/state").first()["state"])
+        modes = impute.ModeFillModel(MODE_FILLED, ["region", "Date"], spark.read.parquet(f"{path}/group-modes"), state["modes"])
+        fitted = cls(OneHotModel(**state["onehot"]), StandardScalerModel(state["scaler"]), modes,
+                     spark.read.parquet(f"{path}/compass-points"))
+        fitted.series = impute.SeriesFillModel(SERIES_MEASURES, ["region"], "Date", spark.read.parquet(f"{path}/series"))
+        return fitted
+
+
+def prepared_features(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> tuple[RainFeatures, DataFrame]:
     t = StationTables(spark, data_dir)
-    pipe = RainFeatures(spark, t)
-    feats = pipe.fit_transform(enriched_rows(t))
-    return pipe, feats
+    return RainFeatures.fit_transform(enriched_rows(t), t.compass_points(), keep)
 
 
 def prepare_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,16 +317,16 @@ def prepare_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(feats, new_output_dir(spark, "prepare_model_features"), ["split"]).select(*feats.columns)
 
 
-def _model_inputs(feats: DataFrame) -> DataFrame:
+def model_inputs(feats: DataFrame) -> DataFrame:
     """The model takes a wind component that is NULL (a direction that is not
     a compass point) as 0."""
     return feats.fillna(0.0, subset=WIND_COMPONENTS)
 
 
-def _fit(spark: SparkSession, data_dir: str):
+def fit_rain_model(spark: SparkSession, data_dir: str):
     """Prepared features (written once) and the model fitted on their train rows."""
     pipe, feats = prepared_features(spark, data_dir)
-    feats = cut_lineage(_model_inputs(feats), "model-features")
+    feats = cut_lineage(model_inputs(feats), "model-features")
     features = pipe.feature_columns()
     train = _train(feats)
     weighted, _ = model.with_class_weights(train, "label")
@@ -286,19 +337,19 @@ def _fit(spark: SparkSession, data_dir: str):
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients (and intercept) of the class-balanced L2 logistic model;
     the fitted model is saved under the output root."""
-    _, _, features, fitted = _fit(spark, data_dir)
+    _, _, features, fitted = fit_rain_model(spark, data_dir)
     fitted.write().save(new_output_dir(spark, "logistic_fit"))
     return model.coefficient_table(fitted, features)
 
 
 def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, feats, features, fitted = _fit(spark, data_dir)
+    _, feats, features, fitted = fit_rain_model(spark, data_dir)
     test = feats.where(F.col("split") == SPLIT_TEST)
     return model.predict(fitted, test, features, ["row_id"]).select("row_id", "probability", "prediction")
 
 
-def _scored_test_rows(spark: SparkSession, data_dir: str, save_model_as: str | None = None) -> DataFrame:
-    _, feats, features, fitted = _fit(spark, data_dir)
+def scored_test_rows(spark: SparkSession, data_dir: str, save_model_as: str | None = None) -> DataFrame:
+    _, feats, features, fitted = fit_rain_model(spark, data_dir)
     if save_model_as:
         fitted.write().save(new_output_dir(spark, save_model_as))
     test = feats.where(F.col("split") == SPLIT_TEST)
@@ -309,27 +360,17 @@ def _scored_test_rows(spark: SparkSession, data_dir: str, save_model_as: str | N
 
 def rain_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row counts of the rain model by actual and predicted class."""
-    return metrics.confusion_counts(_scored_test_rows(spark, data_dir), "actual", "prediction")
+    return metrics.confusion_counts(scored_test_rows(spark, data_dir), "actual", "prediction")
 
 
 def rain_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows scored and unweighted accuracy of the rain model on the test rows."""
-    return metrics.accuracy(_scored_test_rows(spark, data_dir), "actual", "prediction")
+    return metrics.accuracy(scored_test_rows(spark, data_dir), "actual", "prediction")
 
 
 def rain_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-set classification report of the fitted model; the model and the
     metrics table are written under the output root."""
-    scored = _scored_test_rows(spark, data_dir, save_model_as="rain_model")
+    scored = scored_test_rows(spark, data_dir, save_model_as="rain_model")
     report = metrics.classification_report(scored, "actual", "prediction")
     return write_parquet(report, new_output_dir(spark, "rain_model_evaluation"))
-
-
-def batch_rain_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rain probability for every row without a usable RainTomorrow label,
-    prepared with the state fitted on labelled rows."""
-    t = StationTables(spark, data_dir)
-    pipe, feats, features, fitted = _fit(spark, data_dir)
-    unlabelled = enrich(t, station_region_lookup(t), labelled=False)
-    new = _model_inputs(pipe.transform_new(unlabelled, "score"))
-    return model.predict(fitted, new, features, ["row_id"]).select("row_id", "probability", "prediction")

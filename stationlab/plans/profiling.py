@@ -9,7 +9,7 @@ from stationlab.functions import is_label
 from stationlab.operators import metrics, profile
 from stationlab.plans.enrich import enrich
 from stationlab.plans.tables import StationTables
-from stationlab.runtime import cut_lineage
+from stationlab.runtime import cut_lineage, spread
 from stationlab.schema import MEASURES, OBSERVATION_COLUMNS, TARGET
 
 # Content columns for duplicate detection: everything but the ingest key and
@@ -74,7 +74,8 @@ def observation_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
 
 def _enriched_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows' measures, written once: the statistics below take two passes."""
-    return cut_lineage(enrich(StationTables(spark, data_dir)).select(*MEASURES), "enriched-measures", scan=True)
+    t = StationTables(spark, data_dir)
+    return cut_lineage(enrich(t, obs=spread(t.observations())).select(*MEASURES), "enriched-measures")
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
