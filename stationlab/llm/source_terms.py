@@ -1,9 +1,9 @@
 """Which words set a source apart, and how far the sources of a language differ.
 
-A first pass shuffles only 64-bit digests of terms, to find those in enough
-documents. A second pass counts these by source and brings their texts along. The
-smallest and the largest text of a digest tell whether different terms share it;
-such digests are split by text. All arithmetic is exact.
+Terms are counted by 64-bit digests; only these are shuffled. Texts are read again
+for the digests that are kept. There the smallest and the largest text of a digest
+tell whether different terms share it; such digests are split by text. All
+arithmetic is exact.
 """
 
 from __future__ import annotations
@@ -23,13 +23,10 @@ from stationlab.runtime import bounded_broadcast, load_table
 #: A-Z become a-z; letters and all bytes beyond ASCII stay, anything else parts terms.
 PARTED = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 #: Bytes of a text that are parted at once, and different terms that a task holds before it passes them on.
-PIECE, HELD = 1 << 20, 400_000
+PIECE, HELD = 1 << 20, 600_000
 #: Digests are first looked up in a bitmap of this many bits (2 MB), by their last bits.
 SLOTS = 1 << 24
 
-COUNTS = "lang string, source string, digest long, term binary, count long, docs long"
-
-
 def pieces(text: bytes) -> Iterator[list[bytes]]:
     """The terms of a text in UTF-8, about a megabyte of text at a time."""
     parted, start = text.translate(PARTED), 0
@@ -40,6 +37,13 @@ def pieces(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
+def digests_of(terms: list[bytes], bits: int) -> np.ndarray:
+    import xxhash
+
+    mask = 2**bits - 1
+    return np.fromiter((xxhash.xxh3_64_intdigest(t) & mask for t in terms), np.uint64, len(terms))
+
+
 def term_counts(docs: DataFrame, digest_bits: int, wanted: np.ndarray | None = None) -> DataFrame:
     """Occurrences and documents of each term by language and source, added up within a task as far as they fit.
 
@@ -48,32 +52,28 @@ def term_counts(docs: DataFrame, digest_bits: int, wanted: np.ndarray | None = N
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import xxhash
-
-        groups, size, mask = defaultdict(lambda: (Counter(), Counter())), 0, 2**digest_bits - 1
+        groups, size = defaultdict(lambda: (Counter(), Counter())), 0
 
         def counted() -> Iterator[pa.RecordBatch]:
             for (lang, source), (counts, docs) in groups.items():
                 terms = list(docs)
-                digests = np.fromiter((xxhash.xxh3_64_intdigest(t) & mask for t in terms), np.uint64, len(terms))
+                digests = digests_of(terms, digest_bits)
                 if wanted is not None:
                     used = np.flatnonzero(wanted[digests & np.uint64(SLOTS - 1)])
                     terms, digests = [terms[i] for i in used], digests[used]
-                n = len(terms)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang]).take(pa.array(np.zeros(n, np.int32))), pa.array([source]).take(pa.array(np.zeros(n, np.int32))),
-                     pa.array(digests.view(np.int64)), pa.nulls(n, pa.binary()) if wanted is None else pa.array(terms, pa.binary()),
-                     pa.array([counts[t] for t in terms], pa.int64()), pa.array([docs[t] for t in terms], pa.int64())],
-                    names=["lang", "source", "digest", "term", "count", "docs"])
+                n, same = len(terms), pa.array(np.zeros(len(terms), np.int32))
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.array([lang]).take(same), "source": pa.array([source]).take(same), "digest": pa.array(digests.view(np.int64)),
+                    "term": pa.nulls(n, pa.binary()) if wanted is None else pa.array(terms, pa.binary()),
+                    "count": np.fromiter(map(counts.__getitem__, terms), np.int64, n), "docs": np.fromiter(map(docs.__getitem__, terms), np.int64, n)})
 
         for batch in batches:
             for lang, source, text in zip(*batch.columns):
                 counts, holders = groups[lang.as_py(), source.as_py()]
                 before, seen = len(holders), set()
                 for terms in pieces(text.as_py()):
+                    counts.update(terms)
                     seen.update(terms)
-                    if wanted is not None:
-                        counts.update(terms)
                 holders.update(seen)
                 size += len(holders) - before
                 if size > HELD:
@@ -82,7 +82,32 @@ def term_counts(docs: DataFrame, digest_bits: int, wanted: np.ndarray | None = N
                     size = 0
         yield from counted()
 
-    return docs.select("lang", "source", F.col("text").cast("binary").alias("text")).mapInArrow(run, COUNTS)
+    return (docs.select("lang", "source", F.col("text").cast("binary").alias("text"))
+            .mapInArrow(run, "lang string, source string, digest long, term binary, count long, docs long"))
+
+
+def term_texts(docs: DataFrame, digest_bits: int, wanted: np.ndarray) -> DataFrame:
+    """digest and term of all terms whose digest is in a wanted slot, now and then repeated."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
+
+        def found() -> pa.RecordBatch:
+            terms = list(seen)
+            digests = digests_of(terms, digest_bits)
+            used = np.flatnonzero(wanted[digests & np.uint64(SLOTS - 1)])
+            return pa.RecordBatch.from_pydict({"digest": digests[used].view(np.int64), "term": pa.array([terms[i] for i in used], pa.binary())})
+
+        for batch in batches:
+            for text in batch.column(0):
+                for terms in pieces(text.as_py()):
+                    seen.update(terms)
+                if len(seen) > HELD:
+                    yield found()
+                    seen.clear()
+        yield found()
+
+    return docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "digest long, term binary")
 
 
 def slots_of(digests: DataFrame) -> np.ndarray:
@@ -98,26 +123,23 @@ def slots_of(digests: DataFrame) -> np.ndarray:
 
 def by_term(counts: DataFrame, least_docs: int) -> DataFrame:
     """Terms in enough documents of their language, each with its count in every source that has it."""
-    by_source = counts.groupBy("lang", "digest", "split", "source").agg(
-        F.sum("count").alias("count"), F.sum("docs").alias("docs"), F.min("term").alias("low"), F.max("term").alias("high"))
+    by_source = counts.groupBy("lang", "digest", "split", "source").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
     return (by_source.groupBy("lang", "digest", "split")
-            .agg(F.collect_list(F.struct("source", "count")).alias("sources"), F.sum("count").alias("count"), F.sum("docs").alias("docs"),
-                 F.min("low").alias("low"), F.max("high").alias("high"))
+            .agg(F.collect_list(F.struct("source", "count")).alias("sources"), F.sum("count").alias("count"), F.sum("docs").alias("docs"))
             .where(F.col("docs") >= least_docs))
 
 
 def kept_terms(docs: DataFrame, least_docs: int, digest_bits: int) -> DataFrame:
     """lang, term, count and sources (with a count each) of the terms in enough documents of their language."""
-    whole = docs.select("lang", F.lit("").alias("source"), "text")
-    often = stored(term_counts(whole, digest_bits).groupBy("lang", "digest").agg(F.sum("docs").alias("docs"))
-                   .where(F.col("docs") >= least_docs).select("lang", "digest"), "frequent-digests")
-    counts = stored(term_counts(docs, digest_bits, slots_of(often)).join(bounded_broadcast(often), ["lang", "digest"], "left_semi"), "term-counts")
-    terms = stored(by_term(counts.withColumn("split", F.lit(None).cast("binary")), least_docs), "terms")
-    shared = terms.where("low <> high").select("lang", "digest")
+    kept = stored(by_term(term_counts(docs, digest_bits).withColumn("split", F.lit(None).cast("binary")), least_docs), "terms")
+    texts = stored(term_texts(docs, digest_bits, slots_of(kept)).join(bounded_broadcast(kept.select("digest").distinct()), "digest", "left_semi")
+                   .groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high")), "term-texts")
+    shared = texts.where("low <> high").select("digest")
     if not shared.isEmpty():
-        apart = counts.join(bounded_broadcast(shared), ["lang", "digest"]).withColumn("split", F.col("term"))
-        terms = stored(terms.where("low = high").unionByName(by_term(apart, least_docs)), "split-terms")
-    return terms.select("lang", F.col("low").cast("string").alias("term"), "count", "sources")
+        shared = bounded_broadcast(shared)
+        apart = term_counts(docs, digest_bits, slots_of(shared)).join(shared, "digest").withColumn("split", F.col("term"))
+        kept = stored(kept.join(shared, "digest", "left_anti").unionByName(by_term(apart, least_docs)), "split-terms")
+    return kept.join(texts, "digest").select("lang", F.coalesce("split", "low").cast("string").alias("term"), "count", "sources")
 
 
 def share(count: str, total: str) -> str:
