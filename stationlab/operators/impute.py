@@ -114,8 +114,8 @@ def series_buckets(df: DataFrame, columns: list[str], partition: list[str], date
     return df.where(_keys_present(bucket)).groupBy(*bucket).agg(*aggs)
 
 
-def bucket_fills(buckets: DataFrame, columns: list[str], partition: list[str], date: str) -> DataFrame:
-    """Per bucket and column, the value that fills a gap there (see :func:`series_fill`).
+def bucket_fills(buckets: DataFrame, columns: list[str], partition: list[str], date: str, backward: bool = True) -> DataFrame:
+    """Per bucket and column, the value that fills a gap there (see :func:`series_fill`), without step 3 unless ``backward``.
 
     After the mean fill a bucket is either complete or entirely empty, so an
     empty bucket's forward value is the last row of the latest earlier
@@ -127,11 +127,10 @@ def bucket_fills(buckets: DataFrame, columns: list[str], partition: list[str], d
     fills = []
     for i in range(len(columns)):
         m = F.col(f"_mean_{i}")
-        fills.append(F.coalesce(
-            m,
-            F.last(F.coalesce(F.col(f"_last_{i}"), m), ignorenulls=True).over(fwd),
-            F.last(F.coalesce(F.col(f"_first_{i}"), m), ignorenulls=True).over(bwd),
-        ).alias(f"_fill_{i}"))
+        steps = [m, F.last(F.coalesce(F.col(f"_last_{i}"), m), ignorenulls=True).over(fwd)]
+        if backward:
+            steps.append(F.last(F.coalesce(F.col(f"_first_{i}"), m), ignorenulls=True).over(bwd))
+        fills.append(F.coalesce(*steps).alias(f"_fill_{i}"))
     return buckets.select(*partition, date, *fills)
 
 
@@ -196,11 +195,13 @@ class SeriesFillModel:
         buckets = series_buckets(rows, columns, partition, date, tiebreak)
         return cls(columns, partition, date, cut_lineage(buckets, "series-buckets"))
 
-    def transform(self, df: DataFrame, fallback: float | None = None, observed: str | None = None) -> DataFrame:
+    def transform(self, df: DataFrame, fallback: float | None = None, observed: str | None = None,
+                  backward: bool = True) -> DataFrame:
         bucket = self.partition + [self.date]
         empty = df.where(_keys_present(bucket)).select(*bucket).distinct().join(self.buckets, bucket, "left_anti")
         series = self.buckets.unionByName(empty, allowMissingColumns=True)
-        return _take_fills(df, bucket_fills(series, self.columns, self.partition, self.date), self.columns, bucket, fallback, observed)
+        fills = bucket_fills(series, self.columns, self.partition, self.date, backward)
+        return _take_fills(df, fills, self.columns, bucket, fallback, observed)
 
 
 def check_observed_kept(before: DataFrame, filled: DataFrame, columns: list[str], observed: str = "observed") -> None:

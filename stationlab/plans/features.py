@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -252,10 +253,10 @@ class RainFeatures:
 
     @classmethod
     def fit_transform(cls, enriched: DataFrame, compass_points: DataFrame, keep: tuple[str, ...] = (),
-                      stats_from: str = "split") -> tuple["RainFeatures", DataFrame]:
+                      stats_from: str = "split", split: Callable[[DataFrame], DataFrame] = split_rows) -> tuple["RainFeatures", DataFrame]:
         """The fitted preparation, and all rows prepared: row_id, split, label, ``keep`` and the features."""
         onehot = OneHotModel.fit(enriched, ["season", "region"])
-        df = split_rows(onehot.transform(enriched))
+        df = split(onehot.transform(enriched))
         scaler = StandardScalerModel.fit(_train(df), MEASURES)
         df = scaler.transform(df)
         modes = impute.ModeFillModel.fit(_train(df), MODE_FILLED, ["region", "Date"])

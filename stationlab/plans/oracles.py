@@ -656,7 +656,42 @@ def season_region_one_hot_sql(columns: list[tuple[str, str, str | None]]) -> str
     return SEASON_REGION_ONE_HOT_TEMPLATE.format(columns=", ".join(exprs))
 
 
+STATION_POINT_LAYER = "WITH " + LOOKUP_CTES + """
+SELECT station, {'x': lon, 'y': lat} AS point, 'EPSG:4326' AS crs FROM located
+"""
+
+_GAP_COLUMNS = ["row_id", "Date", "station", "lat", "lon", "region", "season", "rain_today", *MEASURES,
+                "WindGustDir", "WindDir9am", "WindDir3pm", "RainTomorrow"]
+
+PREPARED_DATA_GAPS = "WITH " + SPLIT_CTES + """,
+cells AS (
+  SELECT split, unnest([""" + ", ".join(f"{{'name': '{c}', 'gap': {c} IS NULL}}" for c in _GAP_COLUMNS) + """]) AS cell
+  FROM with_split
+),
+datasets AS (
+  SELECT 'enriched' AS dataset, cell FROM cells UNION ALL SELECT 'train', cell FROM cells WHERE split = 'train'
+)
+SELECT dataset, cell.name AS column_name, count(*) AS rows, count(*) FILTER (WHERE cell.gap) AS nulls,
+       100e0 * count(*) FILTER (WHERE cell.gap) / count(*) AS null_percent
+FROM datasets GROUP BY dataset, cell.name
+"""
+
+NEXT_DAY_LABEL_AUDIT = "WITH current AS (" + OBSERVATION_UPSERT + """),
+matched AS (
+  SELECT a.Location, a.Date, a.RainTomorrow AS reported, b.RainToday AS next_day
+  FROM current a LEFT JOIN current b ON a.Location = b.Location AND b.Date = a.Date + 1
+)
+SELECT Location, Date, reported, next_day,
+       CASE WHEN reported = next_day THEN 'confirmed' WHEN reported <> next_day THEN 'contradicted'
+            WHEN next_day IS NOT NULL THEN 'recovered' WHEN reported IS NOT NULL THEN 'unchecked' ELSE 'missing' END AS status,
+       coalesce(reported, next_day) AS label
+FROM matched
+"""
+
 ORACLES = {
+    "station_point_layer": STATION_POINT_LAYER,
+    "prepared_data_gaps": PREPARED_DATA_GAPS,
+    "next_day_label_audit": NEXT_DAY_LABEL_AUDIT,
     "region_season_rain_summary": REGION_SEASON_RAIN_SUMMARY,
     "schema_profile": SCHEMA_PROFILE,
     "null_counts": NULL_COUNTS,
