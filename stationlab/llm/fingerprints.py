@@ -93,7 +93,7 @@ def edited(text: str, following: str) -> str:
     return text[:len(text) - cut] + following[:cut]
 
 
-RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
           "near_edited double, near_next double")
 
 
@@ -113,8 +113,8 @@ def compared(ids: list[int], texts: list[str]) -> Iterator[dict[str, list]]:
             "doc_id": ids[start:end],
             "n_chars": [len(t) for t in own[:-1]],
             "edited_sha256": [sha256(t.encode()).hexdigest() for t in changed],
-            "fingerprint": [p.astype(">u2").tobytes().hex() for p in plain[:-1]],
-            "edited_fingerprint": [p.astype(">u2").tobytes().hex() for p in after],
+            "fingerprint": [p.astype(">u2").tobytes() for p in plain[:-1]],
+            "edited_fingerprint": [p.astype(">u2").tobytes() for p in after],
             "near_edited": likeness(plain[:-1], after),
             "near_next": likeness(plain[:-1], plain[1:]),
         }
@@ -139,7 +139,7 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     schema = RESULT + ", part int, opening string, closing string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = pa.schema([(n, {"long": pa.int64(), "double": pa.float64(), "int": pa.int32()}.get(t, pa.string()))
+        target = pa.schema([(n, {"long": pa.int64(), "double": pa.float64(), "int": pa.int32(), "binary": pa.binary()}.get(t, pa.string()))
                             for n, t in (c.split() for c in schema.split(", "))])
         part, ids, texts = TaskContext.get().partitionId(), [], []
 
@@ -163,8 +163,8 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     results = stored(ordered.mapInArrow(run, schema), "fingerprints")
     openings = results.where("opening is not null").select("part", "opening")
     ring = Window.orderBy("part")
-    whole = ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    after = openings.select("part", F.coalesce(F.lead("part").over(ring), F.first("part").over(whole)).alias("next"))
+    everything = ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    after = openings.select("part", F.coalesce(F.lead("part").over(ring), F.first("part").over(everything)).alias("next"))
     pairs = (results.where("closing is not null").select("doc_id", "part", "closing").join(after, "part")
              .join(openings.withColumnRenamed("part", "next"), "next").select("doc_id", "closing", "opening"))
 
@@ -174,7 +174,9 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
                 for columns in compared([doc_id, None], [text, following]):
                     yield pa.RecordBatch.from_pydict(columns)
 
-    return results.where("part is null").drop("part", "opening", "closing").unionByName(pairs.mapInArrow(close, RESULT))
+    whole = results.where("part is null").drop("part", "opening", "closing").unionByName(pairs.mapInArrow(close, RESULT))
+    # Stored as bytes, fingerprints take half the room.
+    return whole.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ STEP = 20
 BLOCK = 1000
 #: Runs of other texts that are looked up together.
 RUNS_AT_ONCE = 500_000
+#: Words whose hashes a task remembers.
+KNOWN_WORDS = 50_000
 
 
 class Shingler:
@@ -47,7 +49,7 @@ class Shingler:
     def runs(self, text: str | None) -> np.ndarray:
         """Sorted hashes of the distinct runs; a text of fewer than five words has one run, one of none has none."""
         words = (text or "").lower().split()
-        if len(self.known) > 300_000:
+        if len(self.known) > KNOWN_WORDS:
             self.known = {}
         for word in set(words).difference(self.known):
             self.known[word] = self.hash(word)
@@ -193,7 +195,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
 
         piece, held = None, {}
         for batch in batches:
-            for *key, node, own, copies, text in zip(*(c.to_pylist() for c in batch.columns)):
+            # Row by row: as a list, a batch of texts would take several times its own memory.
+            for row in zip(*batch.columns):
+                *key, node, own, copies, text = (value.as_py() for value in row)
                 if key != piece and held:
                     yield result(held)
                     held = {}

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from stationlab.llm.fingerprints import compare_neighbours, edited
 from stationlab.llm.license_scan import scan_licenses
@@ -75,3 +76,20 @@ def test_neighbours_wrap_around_and_equal_texts_agree(spark):
         changed = edited(t or "", texts[(i + 1) % 5] or "")
         assert got[i].edited_sha256 == sha256(changed.encode()).hexdigest()
     assert got[2].fingerprint == got[3].fingerprint and got[2].near_next == 1.0
+
+
+def test_likeness_estimates_the_weighted_jaccard_similarity(spark):
+    rng = random.Random(8)
+    words = [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(10) for j in range(10)]
+    texts = [" ".join(rng.choices(words[:60 + 8 * i], k=400)) for i in range(5)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, part string")
+    got = {r.doc_id: r for r in compare_neighbours(docs).collect()}
+
+    def similarity(a, b):
+        a, b = Counter(a.split()), Counter(b.split())
+        return sum((a & b).values()) / sum((a | b).values())
+
+    assert {len(r.fingerprint) for r in got.values()} == {len(r.edited_fingerprint) for r in got.values()} == {512}
+    for i, text in enumerate(texts):
+        # With 128 samples, the standard deviation is 0.044 at most.
+        assert abs(got[i].near_next - similarity(text, texts[(i + 1) % 5])) < 0.18
