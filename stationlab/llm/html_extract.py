@@ -3,16 +3,17 @@
 Pages of a host are laid over each other: nodes with the same path of tags, classes
 and ids count as one. A node's importance is the entropy of what the pages show in
 it, as own text or as sequence of child elements: 0 if always the same, 1 if always
-new. A branch counts as its most important node. Branches of low importance are
-removed from each page, besides those that say what they are, such as menus.
+new. A branch of a page counts as its most important node. Branches of low importance
+are removed from each page, besides those that say what they are, such as menus.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html.parser import HTMLParser
 from zlib import crc32
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.llm.tables import stored
-from stationlab.runtime import load_table
+from stationlab.runtime import bounded_broadcast, load_table
 
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -45,8 +46,8 @@ COMPOUND_WORDS = ARTICLE_WORDS | frozenset(
     "wrapper wrap inner div gpt google".split())
 
 
-#: Parts that the pages of a host are dealt into.
-SHARES = 64
+#: Paths, 8 bytes each, that are sent to all tasks.
+MOST_PATHS = 1_000_000
 #: Nodes that fewer different pages of a host have say nothing about it.
 FEWEST = 5
 
@@ -63,22 +64,38 @@ def part_named(name: str) -> str:
     return "following" if said & FOLLOWING_NAMES else "furniture"
 
 
+class Node:
+    """An element: its path as a number, its parent's place, tag and names, own text and the tags of its children."""
+
+    __slots__ = ("path", "parent", "tag", "names", "texts", "children")
+
+    def __init__(self, path: int, parent: int, tag: str, names: list[str]) -> None:
+        self.path, self.parent, self.tag, self.names, self.texts, self.children = path, parent, tag, names, [], []
+
+    def shown(self) -> str:
+        return " ".join("".join(self.texts).split())
+
+
 class Page(HTMLParser):
     """Nodes of a page, and its text in pieces that know their node.
 
-    A node is [path, parent, own text, child tags]; a piece is (node, text), or
-    None where a block begins or ends.
+    A piece is (place of its node, text), or None where a block begins or ends.
+    Time and memory grow with the length of a page, however deep its elements lie.
     """
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
-        self.nodes, self.pieces, self.open = [["", -1, [], []]], [], [("", 0)]
+        self.nodes, self.pieces = [Node(0, -1, "", [])], []
+        # Open elements, and the places among them of each tag.
+        self.open, self.places = [("", 0)], defaultdict(list)
         self.feed(html or "")
         self.close()
 
     def end(self, place: int) -> None:
         if any(tag not in INLINE_TAGS for tag, _ in self.open[place:]):
             self.pieces.append(None)
+        for tag, _ in self.open[place:]:
+            self.places[tag].pop()
         del self.open[place:]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -86,55 +103,59 @@ class Page(HTMLParser):
             self.pieces.append((self.open[-1][1], " "))
         if tag in EMPTY_TAGS:
             return
-        tags = [t for t, _ in self.open]
         if tag not in INLINE_TAGS:
-            if "p" in tags:
-                self.end(tags.index("p"))
+            if self.places["p"]:
+                self.end(self.places["p"][0])
             for group in SIBLINGS:
                 if tag in group and self.open[-1][0] in group:
                     self.end(len(self.open) - 1)
             self.pieces.append(None)
         parent = self.open[-1][1]
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id")).lower().replace("/", " ").split()
-        self.nodes[parent][3].append(tag)
-        self.nodes.append([f"{self.nodes[parent][0]}/{'.'.join([tag, *names])}", parent, [], []])
+        step = f"{self.nodes[parent].path}/{'.'.join([tag, *names])}"
+        path = int.from_bytes(blake2b(step.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
+        self.nodes[parent].children.append(tag)
+        self.nodes.append(Node(path, parent, tag, names))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, len(self.nodes) - 1))
 
     def handle_endtag(self, tag: str) -> None:
-        for place in range(len(self.open) - 1, 0, -1):
-            if self.open[place][0] == tag:
-                return self.end(place)
+        if self.places[tag]:
+            self.end(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
-        self.nodes[self.open[-1][1]][2].append(data)
+        self.nodes[self.open[-1][1]].texts.append(data)
         self.pieces.append((self.open[-1][1], data))
 
-    def features(self) -> Iterator[tuple[str, bool, int]]:
+    def features(self) -> Iterator[tuple[int, bool, int]]:
         """Path, whether it is about text, and a digest of what stands there, for every node."""
-        for path, _, text, children in self.nodes[1:]:
-            if shown := " ".join("".join(text).split()):
-                yield path, True, crc32(shown.encode(errors="replace"))
-            if children:
-                yield path, False, crc32(" ".join(children).encode())
-
-    def text(self, unimportant: set[str]) -> str:
-        """Blocks outside unimportant branches, white space made single, a line for each."""
-        steps = [path.rpartition("/")[2].split(".") for path, *_ in self.nodes]
+        for node in self.nodes[1:]:
+            if shown := node.shown():
+                yield node.path, True, crc32(shown.encode(errors="replace"))
+            if node.children:
+                yield node.path, False, crc32(" ".join(node.children).encode())
+
+    def text(self, unimportant: set[int]) -> str:
+        """Blocks outside branches of unimportant paths only, white space made single, a line for each."""
         around = set()  # nodes with an article or main element inside
-        for node in range(len(steps) - 1, 0, -1):
-            if steps[node][0] in MAIN_TAGS or node in around:
-                around.add(self.nodes[node][1])
+        telling = set()  # nodes that are important, or have such a node inside
+        for place in range(len(self.nodes) - 1, 0, -1):
+            node = self.nodes[place]
+            if node.tag in MAIN_TAGS or place in around:
+                around.add(node.parent)
+            if place in telling or node.path not in unimportant and (node.children or node.shown()):
+                telling.update((place, node.parent))
         kept, main, main_seen = [True], [False], False
-        for node, (path, parent, _, _) in enumerate(self.nodes[1:], 1):
-            tag, *names = steps[node]
-            named = set(map(part_named, names)) if tag not in ("html", "body", "main") else set()
-            if node in around:
+        for place, node in enumerate(self.nodes[1:], 1):
+            tag, parent = node.tag, node.parent
+            named = set(map(part_named, node.names)) if tag not in ("html", "body", "main") else set()
+            if place in around:
                 named &= {"following"} if main_seen else set()
             furniture = (tag in FURNITURE_TAGS or (tag == "header" or "header" in named) and not main[parent]
                          or not named.isdisjoint(("furniture", "following")))
             main.append(main[parent] or tag in MAIN_TAGS)
             main_seen = main_seen or main[-1]
-            kept.append(kept[parent] and not furniture and (main[-1] or node in around or path not in unimportant))
+            kept.append(kept[parent] and not furniture and (main[-1] or place in around or place in telling))
         blocks, block = [], []
         for piece in [*self.pieces, None]:
             if piece is None:
@@ -157,8 +178,8 @@ def different_pages(pages: DataFrame) -> DataFrame:
     return single.select("host", "html").union(first.select("host", "html"))
 
 
-def unimportant_branches(pages: DataFrame, least: float) -> DataFrame:
-    """Return host and ``branches``, the paths of its style tree whose importance is below ``least``.
+def unimportant_paths(pages: DataFrame, least: float) -> DataFrame:
+    """Return host and ``path`` of the nodes of each host's style tree whose importance is below ``least``.
 
     ``pages`` has host and html. Copies of a page count once. A node that fewer than
     five different pages have has importance 1.
@@ -173,22 +194,18 @@ def unimportant_branches(pages: DataFrame, least: float) -> DataFrame:
                 pages_with.update({f[:3]: f for f in features}.values())
             hosts, paths, texts, shown = zip(*found) if found else ([],) * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(texts, pa.bool_()),
+                [pa.array(hosts, pa.string()), pa.array(paths, pa.int64()), pa.array(texts, pa.bool_()),
                  pa.array(shown, pa.int64()), pa.array(found.values(), pa.int64()),
                  pa.array([pages_with[f] for f in found], pa.int64())],
                 names=["host", "path", "is_text", "shown", "n", "pages"])
 
     seen = (different_pages(pages)
-            .mapInArrow(count, "host string, path string, is_text boolean, shown long, n long, pages long")
+            .mapInArrow(count, "host string, path long, is_text boolean, shown long, n long, pages long")
             .groupBy("host", "path", "is_text", "shown").agg(F.sum("n").alias("n"), F.sum("pages").alias("pages")))
     total = F.sum("n")
     entropy = F.when(F.sum("pages") >= FEWEST, 1 - F.sum(F.col("n") * F.log("n")) / (total * F.log(total))).otherwise(F.lit(1.0))
     nodes = seen.groupBy("host", "path", "is_text").agg(entropy.alias("importance"))
-    steps = F.split("path", "/")
-    branch = F.explode(F.transform(F.sequence(F.lit(2), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/")))
-    return (nodes.select("host", "importance", branch.alias("branch"))
-            .groupBy("host", "branch").agg(F.max("importance").alias("importance")).where(F.col("importance") < least)
-            .groupBy("host").agg(F.collect_list("branch").alias("branches")))
+    return nodes.groupBy("host", "path").agg(F.max("importance").alias("importance")).where(F.col("importance") < least).select("host", "path")
 
 
 def extract_text(pages: DataFrame, least: float = 0.5) -> DataFrame:
@@ -201,12 +218,12 @@ def extract_text(pages: DataFrame, least: float = 0.5) -> DataFrame:
     page without main text has an empty one. Other columns are left out.
     """
     hosted = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit("")).alias("host"))
-    text = F.udf(lambda html, branches: Page(html).text(set(branches or ())), "string", useArrow=True)
-    # Pages of a large host are dealt over many tasks, each with the host's branches.
-    share = F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).cast("int")
-    branches = unimportant_branches(hosted, least).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    return (hosted.withColumn("share", share).join(branches, ["host", "share"], "left")
-            .select("page_id", "url", text("html", "branches").alias("text")))
+    text = F.udf(lambda html, paths: Page(html).text(set(paths or ())), "string", useArrow=True)
+    paths = stored(unimportant_paths(hosted, least), "unimportant-paths")
+    by_host = paths.groupBy("host").agg(F.collect_list("path").alias("paths"))
+    # Few paths go to the pages. Else pages meet them by host, and Spark splits the hosts that have most pages.
+    return (hosted.join(bounded_broadcast(by_host, MOST_PATHS, bound_by=paths), "host", "left")
+            .select("page_id", "url", text("html", "paths").alias("text")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import time
+
 from stationlab.llm.html_extract import Page, extract_text
 
 
@@ -36,3 +38,13 @@ def test_copies_of_a_page_are_no_evidence(spark):
     rows += [(i, "http://mixed.example", f"<body><p>News {max(i, 140)}") for i in range(100, 150)]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: "\n".join(f"Part {k}" for k in range(12)) for i in range(20)} | {i: f"News {max(i, 140)}" for i in range(100, 150)}
+
+
+def test_deep_pages_take_time_by_their_length(spark):
+    deep = "<div class=x>" * 20_000 + "text" + "</span>" * 20_000
+    start = time.monotonic()
+    assert Page(deep).text(set()) == "text"
+    assert time.monotonic() - start < 5
+    rows = [(i, "http://deep.example", f"<p>{i}{deep}") for i in range(3)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"{i}\ntext" for i in range(3)}
