@@ -114,9 +114,12 @@ def series_buckets(df: DataFrame, columns: list[str], partition: list[str], date
     return df.where(_keys_present(bucket)).groupBy(*bucket).agg(*aggs)
 
 
-def bucket_fills(buckets: DataFrame, columns: list[str], partition: list[str], date: str, backward: bool = True) -> DataFrame:
+def bucket_fills(buckets: DataFrame, columns: list[str], partition: list[str], date: str, backward: bool = True,
+                 steps: bool = False) -> DataFrame:
     """Per bucket and column, the value that fills a gap there (see :func:`series_fill`), without step 3 unless ``backward``.
 
+    With ``steps``, ``_step_i`` names the one that gives it: 'mean', 'forward' or 'backward'.
+
     After the mean fill a bucket is either complete or entirely empty, so an
     empty bucket's forward value is the last row of the latest earlier
     non-empty bucket, with that row's gap already taken by its bucket mean; the
@@ -127,10 +130,12 @@ def bucket_fills(buckets: DataFrame, columns: list[str], partition: list[str], d
     fills = []
     for i in range(len(columns)):
         m = F.col(f"_mean_{i}")
-        steps = [m, F.last(F.coalesce(F.col(f"_last_{i}"), m), ignorenulls=True).over(fwd)]
+        found = {"mean": m, "forward": F.last(F.coalesce(F.col(f"_last_{i}"), m), ignorenulls=True).over(fwd)}
         if backward:
-            steps.append(F.last(F.coalesce(F.col(f"_first_{i}"), m), ignorenulls=True).over(bwd))
-        fills.append(F.coalesce(*steps).alias(f"_fill_{i}"))
+            found["backward"] = F.last(F.coalesce(F.col(f"_first_{i}"), m), ignorenulls=True).over(bwd)
+        fills.append(F.coalesce(*found.values()).alias(f"_fill_{i}"))
+        if steps:
+            fills.append(F.coalesce(*[F.when(v.isNotNull(), step) for step, v in found.items()]).alias(f"_step_{i}"))
     return buckets.select(*partition, date, *fills)
 
 
@@ -195,13 +200,16 @@ class SeriesFillModel:
         buckets = series_buckets(rows, columns, partition, date, tiebreak)
         return cls(columns, partition, date, cut_lineage(buckets, "series-buckets"))
 
-    def transform(self, df: DataFrame, fallback: float | None = None, observed: str | None = None,
-                  backward: bool = True) -> DataFrame:
+    def fills_for(self, df: DataFrame, backward: bool = True, steps: bool = False) -> DataFrame:
+        """The fill values of all fitted buckets and those of ``df`` (see :func:`bucket_fills`)."""
         bucket = self.partition + [self.date]
         empty = df.where(_keys_present(bucket)).select(*bucket).distinct().join(self.buckets, bucket, "left_anti")
         series = self.buckets.unionByName(empty, allowMissingColumns=True)
-        fills = bucket_fills(series, self.columns, self.partition, self.date, backward)
-        return _take_fills(df, fills, self.columns, bucket, fallback, observed)
+        return bucket_fills(series, self.columns, self.partition, self.date, backward, steps)
+
+    def transform(self, df: DataFrame, fallback: float | None = None, observed: str | None = None,
+                  backward: bool = True) -> DataFrame:
+        return _take_fills(df, self.fills_for(df, backward), self.columns, self.partition + [self.date], fallback, observed)
 
 
 def check_observed_kept(before: DataFrame, filled: DataFrame, columns: list[str], observed: str = "observed") -> None:
