@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from stationlab.runtime import load_table
 WORDS = re.compile(r"\w+")
 SAMPLES = 128
 CHARS_AT_ONCE = 1_500_000
+#: Different words whose random numbers are held together, about 2 KB for each.
+WORDS_AT_ONCE = 30_000
 
 
 def scrambled(x: np.ndarray) -> np.ndarray:
@@ -54,31 +57,54 @@ def draws(words: np.ndarray, samples: int) -> tuple[np.ndarray, np.ndarray, np.n
     return rate, shift, height
 
 
-def fingerprints(texts: list[str], samples: int = SAMPLES) -> np.ndarray:
-    """A row of ``samples`` 16-bit picks for each text; all zeros for a text without words."""
+def words_in(text: str) -> Iterable[str]:
+    """Lower-cased words; those of a long text one by one, since a list takes many times its memory."""
+    text = text.lower()
+    return WORDS.findall(text) if len(text) < CHARS_AT_ONCE else (m.group() for m in WORDS.finditer(text))
+
+
+def fingerprints(texts: list[str], samples: int = SAMPLES, words_at_once: int = WORDS_AT_ONCE) -> np.ndarray:
+    """A row of ``samples`` 16-bit picks for each text; all zeros for a text without words.
+
+    Numbers are drawn for about ``words_at_once`` different words at a time. A text
+    with more of them keeps its best picks so far, in the order of its words.
+    """
     import xxhash
 
-    counts = [Counter(WORDS.findall(t.lower())) for t in texts]
-    known: dict[str, int] = {}
-    indexes = [np.fromiter((known.setdefault(w, len(known)) for w in c), np.int64, len(c)) for c in counts]
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in known], np.uint64)
-    rate, shift, height = draws(hashes, samples)
-    once = height - rate * (1 - shift)  # the logarithm that the smallest word is picked by, for a count of 1
     picks, columns = np.zeros((len(texts), samples), np.uint16), np.arange(samples)
-    for row, (index, count) in enumerate(zip(indexes, counts)):
-        if not len(index):
-            continue
-        key = once[index]
-        weights = np.fromiter(count.values(), np.float32, len(count))
-        more = np.flatnonzero(weights > 1)
-        at = index[more]
-        levels = np.zeros(key.shape, np.float32)
-        levels[more] = np.floor(np.log(weights[more])[:, None] / rate[at] + shift[at])
-        key[more] = height[at] - rate[at] * (levels[more] - shift[at] + 1)
-        best = key.argmin(axis=0)
-        level = levels[best, columns].astype(np.uint64)
-        mixed = (hashes[index[best]] + level * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xFF51AFD7ED558CCD)
-        picks[row] = (mixed >> np.uint64(48)).astype(np.uint16)
+    least = np.full((len(texts), samples), np.inf, np.float32)
+
+    def choose(known: dict[str, int], held: list[tuple[int, np.ndarray, np.ndarray]]) -> None:
+        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in known], np.uint64)
+        rate, shift, height = draws(hashes, samples)
+        once = height - rate * (1 - shift)  # the logarithm that the smallest word is picked by, for a count of 1
+        for row, index, weights in held:
+            key = once[index]
+            more = np.flatnonzero(weights > 1)
+            at = index[more]
+            levels = np.zeros(key.shape, np.float32)
+            levels[more] = np.floor(np.log(weights[more])[:, None] / rate[at] + shift[at])
+            key[more] = height[at] - rate[at] * (levels[more] - shift[at] + 1)
+            best = key.argmin(axis=0)
+            level = levels[best, columns].astype(np.uint64)
+            mixed = (hashes[index[best]] + level * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xFF51AFD7ED558CCD)
+            lowest = key[best, columns]
+            lower = lowest < least[row]
+            picks[row, lower], least[row, lower] = (mixed >> np.uint64(48)).astype(np.uint16)[lower], lowest[lower]
+
+    known, held = {}, []
+    for row, text in enumerate(texts):
+        count = Counter(words_in(text))
+        words, weights = iter(count), np.fromiter(count.values(), np.float32, len(count))
+        for start in range(0, len(count), words_at_once):
+            part = weights[start:start + words_at_once]
+            index = np.fromiter((known.setdefault(w, len(known)) for w in islice(words, len(part))), np.int64, len(part))
+            held.append((row, index, part))
+            if len(known) >= words_at_once:
+                choose(known, held)
+                known, held = {}, []
+    if held:
+        choose(known, held)
     return picks
 
 
