@@ -27,7 +27,7 @@ from stationlab.runtime import load_table
 WORDS = re.compile(r"\w+")
 SAMPLES = 128
 CHARS_AT_ONCE = 1_500_000
-#: Different words whose random numbers are held together, about 2 KB for each.
+#: Different words of one text that are looked at together; each takes about 2 KB.
 WORDS_AT_ONCE = 30_000
 
 
@@ -66,8 +66,9 @@ def words_in(text: str) -> Iterable[str]:
 def fingerprints(texts: list[str], samples: int = SAMPLES, words_at_once: int = WORDS_AT_ONCE) -> np.ndarray:
     """A row of ``samples`` 16-bit picks for each text; all zeros for a text without words.
 
-    Numbers are drawn for about ``words_at_once`` different words at a time. A text
-    with more of them keeps its best picks so far, in the order of its words.
+    A text with more than ``words_at_once`` different words is taken in parts, in the
+    order of its words, and keeps its best picks so far. Shorter ones share the
+    numbers drawn for their words, up to about three times as many.
     """
     import xxhash
 
@@ -100,7 +101,7 @@ def fingerprints(texts: list[str], samples: int = SAMPLES, words_at_once: int =
             part = weights[start:start + words_at_once]
             index = np.fromiter((known.setdefault(w, len(known)) for w in islice(words, len(part))), np.int64, len(part))
             held.append((row, index, part))
-            if len(known) >= words_at_once:
+            if len(part) == words_at_once or len(known) >= 3 * words_at_once:
                 choose(known, held)
                 known, held = {}, []
     if held:
