@@ -9,17 +9,18 @@ below a tolerance. What is left is compared exactly.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stationlab.llm.components import connected_components
-from stationlab.llm.tables import stored
+from stationlab.llm.tables import row_key, stored
 from stationlab.runtime import load_table
 
 RUN = 5
@@ -31,6 +32,19 @@ BLOCK = 1000
 RUNS_AT_ONCE = 500_000
 #: Words whose hashes a task remembers.
 KNOWN_WORDS = 50_000
+#: Characters of a text that are split into words together.
+SLICE = 1_000_000
+SPACE = re.compile(r"\s")
+
+
+def word_lists(text: str, size: int = SLICE) -> Iterator[list[str]]:
+    """The lower-case words of a text, a slice at a time; slices end at white space."""
+    start = 0
+    while start < len(text):
+        gap = SPACE.search(text, start + size)
+        end = gap.start() if gap else len(text)
+        yield text[start:end].lower().split()
+        start = end
 
 
 class Shingler:
@@ -48,12 +62,14 @@ class Shingler:
 
     def runs(self, text: str | None) -> np.ndarray:
         """Sorted hashes of the distinct runs; a text of fewer than five words has one run, one of none has none."""
-        words = (text or "").lower().split()
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        for word in set(words).difference(self.known):
-            self.known[word] = self.hash(word)
-        hashes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
+        parts = [np.zeros(0, np.uint64)]
+        for words in word_lists(text or ""):
+            if len(self.known) > KNOWN_WORDS:
+                self.known = {}
+            for word in set(words).difference(self.known):
+                self.known[word] = self.hash(word)
+            parts.append(np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words)))
+        hashes = np.concatenate(parts)
         if not len(hashes):
             return hashes
         n, length = max(1, len(hashes) - RUN + 1), min(RUN, len(hashes))
@@ -121,11 +137,6 @@ def similar_texts(runs: list[np.ndarray], least: np.ndarray, first: range, secon
             yield i, np.concatenate(found)
 
 
-def row_key() -> Column:
-    """A hash of doc_id and text; hashes skip nulls, so which of them is null counts as well."""
-    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
-
-
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6, block: int = BLOCK) -> DataFrame:
     """Return row_key, doc_id, root, class_id and n_links for every row of ``docs`` (doc_id, text).
 
@@ -153,7 +164,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
                                              names=["row_key", "doc_id", "node", "bands"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = stored(keyed.mapInArrow(summarise, f"row_key long, doc_id {id_type}, node binary, bands array<long>"), "texts")
+    rows = stored(keyed.mapInArrow(summarise, f"row_key binary, doc_id {id_type}, node binary, bands array<long>"), "texts")
     nodes = rows.groupBy("node").agg(F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.min("bands").alias("bands"))
 
     # Texts that share a band are linked to the smallest of them, and so to each other.

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.llm.tables import stored
+from stationlab.llm.tables import row_key, stored
 from stationlab.runtime import load_table
 
 LENGTH = 200
@@ -34,6 +34,8 @@ SYMBOLS = 4
 TOGETHER = 20_000
 SHARD_BYTES = 200_000
 PIECE_BYTES = 1_000_000
+#: Bytes that are cut into segments together; a longer text is cut slice by slice.
+SLICE_BYTES = 1_000_000
 BYTE_VALUES = np.random.default_rng(8).integers(0, 2**63, 256, np.uint64)
 
 
@@ -172,22 +174,35 @@ def repeated_strings(keyed: DataFrame, length: int = LENGTH, together: int = TOG
     if length < 2 * SYMBOLS or length % SYMBOLS:
         raise ValueError(f"the length must be a multiple of {SYMBOLS}, {2 * SYMBOLS} at least")
 
+    def slices(texts: pa.Array) -> Iterator[tuple[int, int, bytes]]:
+        """Row, first byte and bytes of each slice; every string starts in one slice and ends in it."""
+        for row, text in enumerate(texts):
+            raw = (text.as_py() or "").encode()
+            for first in range(0, len(raw) - length + 1, SLICE_BYTES):
+                yield row, first, raw[first:first + SLICE_BYTES + length - 1]
+
+    def located(keys: pa.Array, held: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        rows, offsets, parts = zip(*held)
+        found = segments_of(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts]), length)
+        return pa.RecordBatch.from_pydict({
+            "row_key": keys.take(pa.array(np.array(rows)[found["text"]])),
+            "first": (np.array(offsets)[found["text"]] + found["first"]).astype(np.int32),
+            "count": found["count"].astype(np.int32), **{n: found[n] for n in ("hash", "digest", "itself")}})
+
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, texts, start = batch.column(0).to_numpy(), batch.column(1), 0
-            while start < len(keys):
-                held, size = [], 0
-                while start < len(keys) and size < 1_000_000:
-                    held.append((texts[start].as_py() or "").encode())
-                    size += len(held[-1])
-                    start += 1
-                found = segments_of(np.frombuffer(b"".join(held), np.uint8), np.cumsum([len(t) for t in held]), length)
-                yield pa.RecordBatch.from_pydict({
-                    "row_key": keys[start - len(held) + found["text"]], "first": found["first"].astype(np.int32),
-                    "count": found["count"].astype(np.int32), **{n: found[n] for n in ("hash", "digest", "itself")}})
+            held, size = [], 0
+            for one in slices(batch.column(1)):
+                held.append(one)
+                size += len(one[2])
+                if size >= SLICE_BYTES:
+                    yield located(batch.column(0), held)
+                    held, size = [], 0
+            if held:
+                yield located(batch.column(0), held)
 
     spots = stored(keyed.select("row_key", "text").mapInArrow(
-        locate, "row_key long, first int, count int, hash long, digest long, itself boolean"), "segments")
+        locate, "row_key binary, first int, count int, hash long, digest long, itself boolean"), "segments")
     often = spots.groupBy("hash").agg(F.count("*").alias("n"), F.bool_or("itself").alias("any")).where("n > 1 or any")
     shared = stored(spots.join(often, "hash").select(spots.columns), "shared-segments")
     kinds = shared.groupBy("hash", "digest").agg(
@@ -200,7 +215,7 @@ def repeated_strings(keyed: DataFrame, length: int = LENGTH, together: int = TOG
              .groupBy("row_key").agg(F.collect_list(F.struct("first", "count", "hash", "single", "apart")).alias("segments")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.schema([("hash", pa.int64()), ("row_key", pa.int64()), ("first", pa.int32()), ("single", pa.bool_()), ("segment", pa.binary())])
+        kind = pa.schema([("hash", pa.int64()), ("row_key", pa.binary()), ("first", pa.int32()), ("single", pa.bool_()), ("segment", pa.binary())])
         table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kind.types)], schema=kind)
         for batch in batches:
             rows: list[tuple] = []
@@ -231,7 +246,7 @@ def repeated_strings(keyed: DataFrame, length: int = LENGTH, together: int = TOG
                     found += [(key, first + a, first + b) for a, b in parts]
             columns = list(zip(*found)) or [[], [], []]
             return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int32())],
+                [pa.array(columns[0], pa.binary()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int32())],
                 names=["row_key", "first", "last"])
 
         # Equal strings of a hash are held once: the later ones only say that the first is not alone.
@@ -253,14 +268,14 @@ def repeated_strings(keyed: DataFrame, length: int = LENGTH, together: int = TOG
                     held.append((key, first, single, segment))
                     size += len(segment)
             if repeats:
-                yield pa.RecordBatch.from_pylist(repeats, pa.schema([("row_key", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
+                yield pa.RecordBatch.from_pylist(repeats, pa.schema([("row_key", pa.binary()), ("first", pa.int32()), ("last", pa.int32())]))
         if held:
             yield spans(held, again)
 
     compared = (keyed.join(lists, "row_key").select(*keyed.columns, "segments")
-                .mapInArrow(cut, "hash long, row_key long, first int, single boolean, segment binary")
+                .mapInArrow(cut, "hash long, row_key binary, first int, single boolean, segment binary")
                 .repartition("hash").sortWithinPartitions("hash")
-                .mapInArrow(compare, "row_key long, first int, last int"))
+                .mapInArrow(compare, "row_key binary, first int, last int"))
     return copies.union(compared).groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
 
 
@@ -270,12 +285,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, together: int = TOGETH
     Texts are read as UTF-8 bytes, a null as empty. Each byte is removed that lies
     in a string of ``length`` bytes which also starts anywhere else, in the same text
     or another; strings are judged on the texts as given. Spans are the removed
-    stretches. Rows with equal id and text are different texts. A column named cut
+    stretches. Rows with equal id and text are different texts. Memory grows with a
+    long text's bytes, by a few times, as texts are cut into segments slice by slice. A column named cut
     is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     others = [c for c in docs.columns if c not in ("text", "cut")]
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct(*others).alias("others"), "text")
+    keyed = docs.select(row_key().alias("row_key"), F.struct(*others).alias("others"), "text")
     starts = repeated_strings(keyed, length, together)
 
     def kept(text: str, starts: list | None) -> dict:

@@ -25,6 +25,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """16 bytes that tell rows apart by doc_id and text: two hashes with different seeds.
+
+    Hashes skip nulls, so which of the two columns is null counts as well. One hash
+    of 64 bits would give some of a few billion rows the same key.
+    """
+    half = lambda seed: F.lpad(F.hex(F.xxhash64(F.lit(seed), F.col("doc_id").isNull(), "doc_id", "text")), 16, "0")
+    return F.unhex(F.concat(half(1), half(2)))
+
+
 def rank_in_groups(df: DataFrame, group: str, key: Column, order: list[Column],
                    out: str, rows_per_block: int = 10_000) -> DataFrame:
     """Number the rows of each ``group`` (a column without nulls) from 1, without gaps.

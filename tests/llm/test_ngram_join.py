@@ -2,7 +2,7 @@ import itertools
 import random
 
 from stationlab.llm.components import connected_components
-from stationlab.llm.ngram_join import near_duplicates, one_of_each
+from stationlab.llm.ngram_join import near_duplicates, one_of_each, word_lists
 
 
 def runs(text):
@@ -65,3 +65,9 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(1, 2), (3, 2), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in connected_components(edges).collect()}
     assert got == {i: 100 for i in range(101, 161)} | {2: 1, 3: 1}
+
+
+def test_words_of_slices_are_those_of_the_text():
+    text = "\u2003ΑΣ b\x1cC\u00a0" + "d" * 30 + "\n\n eΣ  F "
+    for size in (1, 2, 7, 100):
+        assert [w for words in word_lists(text, size) for w in words] == text.lower().split()

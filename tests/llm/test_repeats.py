@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from stationlab.llm import repeats
 from stationlab.llm.repeats import remove_repeats, repeated_starts, without_repeats
 
 
@@ -52,3 +53,11 @@ def test_repeated_rows_empty_table_and_columns(spark):
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect())) == [(1, "", 0), (1, "", 0), (2, "short", 5)]
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_texts_longer_than_a_slice(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SLICE_BYTES", 97)
+    texts = corpus(5, 40)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (bytes(r["cut"].kept), len(r["cut"].spans)) for r in remove_repeats(docs, 40).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force(texts, 40)
