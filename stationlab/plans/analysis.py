@@ -32,8 +32,9 @@ def month_climate(rows: DataFrame) -> DataFrame:
     daily = rows.groupBy("station", "Date").agg(F.avg("MaxTemp").alias("max_temp"), F.avg("Rainfall").alias("rainfall"))
     monthly = daily.groupBy("station", F.trunc("Date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("days"), F.avg("max_temp").alias("mean_max_temp"), F.avg("rainfall").alias("mean_rainfall"))
-    # One row per year.
-    every_year = Window.partitionBy("station", F.month("month"))
+    # One row per year, added up in order, so that reruns agree to the last digit.
+    every_year = (Window.partitionBy("station", F.month("month")).orderBy("month")
+                  .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return monthly.withColumns({"normal_max_temp": F.avg("mean_max_temp").over(every_year),
                                 "normal_rainfall": F.avg("mean_rainfall").over(every_year)})
 

@@ -21,9 +21,9 @@ monthly AS (
          avg(max_temp) AS mean_max_temp, avg(rainfall) AS mean_rainfall
   FROM daily GROUP BY 1, 2
 )
-SELECT *, avg(mean_max_temp) OVER (PARTITION BY station, month(month)) AS normal_max_temp,
-       avg(mean_rainfall) OVER (PARTITION BY station, month(month)) AS normal_rainfall
+SELECT *, avg(mean_max_temp) OVER every_year AS normal_max_temp, avg(mean_rainfall) OVER every_year AS normal_rainfall
 FROM monthly
+WINDOW every_year AS (PARTITION BY station, month(month) ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 """
 
 _COMPARED = {f.name: f.dataType.simpleString() == "double" for f in OBSERVATION_SCHEMA.fields

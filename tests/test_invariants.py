@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from stationlab.operators import impute, prepare
 from stationlab.operators.model import fit_logistic
-from stationlab.operators.upsert import latest_per_key, merge_current
+from stationlab.operators.upsert import latest_per_key, merge_current, merge_stored
 
 SCHEMA = "row_id long, region string, Date date, x double"
 rows_strategy = st.lists(
@@ -110,6 +110,17 @@ def test_merging_batches_equals_merging_once(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, current.collect()))
 
 
+@pytest.mark.parametrize("max_rows", [100, 0])
+def test_merge_into_a_stored_table_compares_only_arrived_keys(spark, max_rows):
+    schema = "key string, day int, version int, value string"
+    current = spark.createDataFrame([("a", 1, 5, "kept"), ("a", 2, 5, "old"), (None, 1, 1, "old"), ("b", 1, 9, "newer")], schema)
+    batch = spark.createDataFrame([("a", 2, 6, None), (None, 1, 2, "new"), ("b", 1, 8, "late"), ("c", 1, 1, "first"), ("c", 1, 2, "second")], schema)
+    merged = merge_stored(current, batch, ["key", "day"], ["version"], max_rows)
+    expected = {("a", 1, 5, "kept"), ("a", 2, 6, None), (None, 1, 2, "new"), ("b", 1, 9, "newer"), ("c", 1, 2, "second")}
+    assert merged.count() == 5 and set(map(tuple, merged.collect())) == expected
+    assert merge_stored(current, batch.limit(0), ["key", "day"], ["version"], max_rows).count() == 4
+
+
 def _newton_logistic(X, y, w, iters=50):
     n, p = X.shape
     A = np.hstack([np.ones((n, 1)), X])
