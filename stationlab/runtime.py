@@ -59,13 +59,15 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's default parallelism when it has
-    fewer partitions (a single large file or row group scans as one task).
+    """Round-robin ``df`` over the cluster's default parallelism when it has fewer
+    than half as many partitions (a small file scans as a few tasks).
 
-    On a large input, which already has many partitions, this is a no-op.
+    Spark splits any larger table into about as many parts as there are cores, or
+    more. With one or two parts short of that, moving every row would cost more
+    than it gains, and each task would read a share that grows with the table.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target) if 2 * df.rdd.getNumPartitions() < target else df
 
 
 def cut_lineage(df: DataFrame, name: str = "table", scan: bool = False) -> DataFrame:

@@ -30,3 +30,9 @@ def test_spread_leaves_partitioned_inputs_alone(spark):
     assert spread(many) is many
     one = spark.range(0, 1000, numPartitions=1)
     assert spread(one).rdd.getNumPartitions() == parallelism
+
+
+def test_spread_does_not_move_rows_for_a_few_more_parts(spark):
+    parallelism = spark.sparkContext.defaultParallelism
+    nearly = spark.range(0, 1000, numPartitions=parallelism - 1)
+    assert spread(nearly) is nearly
