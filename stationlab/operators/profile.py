@@ -86,6 +86,16 @@ def null_percent(df: DataFrame) -> DataFrame:
     return _long_form(wide, rows)
 
 
+def content_key(df: DataFrame, columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes that tell the contents of ``columns`` apart.
+
+    Hashes skip nulls, so which columns are null counts as well.
+    """
+    gaps = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    content = [_hash_ready(df, c) for c in columns]
+    return [F.xxhash64(F.lit(seed), gaps, *content).alias(f"_key_{seed}") for seed in (1, 2)]
+
+
 def _hash_ready(df: DataFrame, c: str) -> Column:
     """A column as grouping sees it: one NaN, and -0.0 equal to 0.0."""
     x = F.col(c)
@@ -97,17 +107,11 @@ def _hash_ready(df: DataFrame, c: str) -> Column:
 def duplicate_count(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows minus distinct rows over ``columns``; NULL equals NULL and NaN equals NaN.
 
-    Exact, in two passes so the full content is only shuffled for rows that
-    may repeat: first rows are counted per 64-bit content hash (8-byte keys,
-    map-side partial counts); then only rows whose hash occurs more than once
-    (true repeats, plus rare hash collisions) are grouped by their full
-    content.
+    Rows are counted by a 128-bit key of their content (see :func:`content_key`), so
+    only keys are shuffled, however many rows repeat. Among a billion different
+    contents, the chance that any two share a key is below 1 in 10^20.
     """
-    cols = columns or df.columns
-    hashed = df.select(*cols, F.xxhash64(*[_hash_ready(df, c) for c in cols]).alias("_h"))
-    shared = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_hn")).where(F.col("_hn") > 1).select("_h")
-    candidates = hashed.join(shared, "_h", "left_semi")
-    groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    groups = df.select(*content_key(df, columns or df.columns)).groupBy("_key_1", "_key_2").agg(F.count(F.lit(1)).alias("_c"))
     return groups.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("long").alias("duplicates"))
 
 

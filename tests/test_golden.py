@@ -172,6 +172,14 @@ def test_duplicate_count_content_equality(spark):
     assert profile.duplicate_count(df, ["id", "s", "x"]).first()[0] == 0
 
 
+def test_duplicate_count_moves_keys_only(spark):
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", None), ("", "a"), ("", None), (None, None)], "s string, t string")
+    counted = profile.duplicate_count(df)
+    assert counted.first()[0] == 1
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Aggregate") == 2
+
+
 def test_one_hot_job_matches_sql_from_its_vocabulary(spark, small_dir):
     import glob
     import os
