@@ -35,7 +35,7 @@ TOGETHER = 20_000
 SHARD_BYTES = 200_000
 PIECE_BYTES = 1_000_000
 #: Bytes that are cut into segments together; a longer text is cut slice by slice.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 BYTE_VALUES = np.random.default_rng(8).integers(0, 2**63, 256, np.uint64)
 
 
