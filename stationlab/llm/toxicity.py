@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +106,20 @@ def fit_ordinal(rows: np.ndarray, words: np.ndarray, grades: np.ndarray, n_words
     return x[:n_words], x[n_words] + np.concatenate([[0.0], np.cumsum(np.exp(x[n_words + 1:]))])
 
 
+def sample_entries(texts: DataFrame, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows and words of the 0/1 matrix of ``texts`` (doc_id, grade, words), and the grades, in the order of the ids.
+
+    Words reach the driver as their places in ``vocabulary``: as strings, the sample
+    would take many times the memory.
+    """
+    index = {w: i for i, w in enumerate(vocabulary)}
+    places = F.udf(lambda words: [index[w] for w in words if w in index], "array<int>", useArrow=True)
+    table = texts.select("doc_id", "grade", places("words").alias("places")).orderBy("doc_id").select("grade", "places").toArrow()
+    lengths = pc.list_value_length(table["places"]).to_numpy()
+    words = pc.list_flatten(table["places"]).to_numpy()
+    return np.repeat(np.arange(len(lengths)), lengths), words.astype(int), table["grade"].to_numpy().astype(int)
+
+
 def fit_severity(docs: DataFrame, labels: DataFrame, n_grades: int, max_labelled: int = 40_000,
                  max_words: int = 2_000, ridge: float = 0.02) -> SeverityModel:
     """Fit on ``labels`` (doc_id, grade from 0 to n_grades - 1) joined to the texts of ``docs``.
@@ -134,12 +149,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, n_grades: int, max_labelled
               .where(F.col("deviance") > 2 * math.log(counts.count() + 1))
               .orderBy(F.col("deviance").desc(), "word").limit(max_words))
     vocabulary = sorted(r.word for r in chosen.select("word").collect())
-    asked = F.array(*map(F.lit, vocabulary)).cast("array<string>")
-    table = texts.select("doc_id", "grade", F.array_intersect("words", asked).alias("words")).orderBy("doc_id").toPandas()
-    index = {w: i for i, w in enumerate(vocabulary)}
-    rows = np.repeat(np.arange(len(table)), table["words"].map(len).to_numpy(int))
-    words = np.array([index[w] for ws in table["words"] for w in ws], int)
-    weights, thresholds = fit_ordinal(rows, words, table["grade"].to_numpy(int), len(vocabulary), n_grades, ridge)
+    weights, thresholds = fit_ordinal(*sample_entries(texts, vocabulary), len(vocabulary), n_grades, ridge)
     return SeverityModel(dict(zip(vocabulary, weights.tolist())), thresholds.tolist())
 
 

@@ -4,7 +4,7 @@ from collections import Counter
 from stationlab.llm.fingerprints import compare_neighbours, edited
 from stationlab.llm.license_scan import scan_licenses
 from stationlab.llm.topk_search import exact_top_k
-from stationlab.llm.toxicity import fit_severity
+from stationlab.llm.toxicity import fit_severity, sample_entries
 from pyspark.sql import functions as F
 
 
@@ -66,6 +66,12 @@ def test_severity_finds_stems_with_changing_endings(spark):
     assert model.severity("a b " * 500 + "grobixyz") < 0.3  # one word of a long text
 
 
+def test_sample_reaches_the_driver_as_numbers(spark):
+    texts = spark.createDataFrame([(3, 1, ["b", "c"]), (1, 0, ["a", "x"]), (2, 2, []), (4, 0, ["x"])], "doc_id long, grade int, words array<string>")
+    rows, words, grades = sample_entries(texts.repartition(3), ["a", "b", "c"])
+    assert (rows.tolist(), words.tolist(), grades.tolist()) == ([0, 2, 2], [0, 1, 2], [0, 2, 1, 0])
+
+
 def test_neighbours_wrap_around_and_equal_texts_agree(spark):
     from hashlib import sha256
 
