@@ -37,27 +37,24 @@ def fit_logistic(train: DataFrame, features: list[str], label: str = "label", we
     sum_w = train.agg(F.sum(weight)).first()[0]
     if not sum_w:
         raise ValueError("no training rows")
+    # MLlib caches the rows itself, in blocks; cached here as well, they would take twice the memory.
     data = assemble(spread(train.select(*features, label, weight)), features).select("features", label, weight)
-    data = data.persist()
-    try:
-        lr = LogisticRegression(
-            featuresCol="features",
-            labelCol=label,
-            weightCol=weight,
-            regParam=1.0 / (C * sum_w),
-            elasticNetParam=0.0,
-            standardization=False,
-            fitIntercept=True,
-            maxIter=max_iter,
-            tol=tol,
-            family="binomial",
-        )
-        model = lr.fit(data)
-        if model.summary.totalIterations >= max_iter:
-            raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
-        return model
-    finally:
-        data.unpersist()
+    lr = LogisticRegression(
+        featuresCol="features",
+        labelCol=label,
+        weightCol=weight,
+        regParam=1.0 / (C * sum_w),
+        elasticNetParam=0.0,
+        standardization=False,
+        fitIntercept=True,
+        maxIter=max_iter,
+        tol=tol,
+        family="binomial",
+    )
+    model = lr.fit(data)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
+    return model
 
 
 def coefficient_table(model: LogisticRegressionModel, features: list[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from stationlab.operators.prepare import SPLIT_TEST, SPLIT_TRAIN, OneHotModel, S
 from stationlab.operators.ranking import number_rows
 from stationlab.plans.enrich import ENRICHED_COLUMNS, enrich, wind_cyclic_frame
 from stationlab.plans.tables import StationTables
-from stationlab.runtime import cut_lineage, new_output_dir, spread, write_parquet
+from stationlab.runtime import cut_lineage, new_output_dir, spread, stored_in_parts, write_parquet
 from stationlab.schema import MEASURES, MODE_FILLED, SERIES_MEASURES, TARGET, WIND_DIRECTIONS
 
 log = logging.getLogger("stationlab")
@@ -327,10 +327,9 @@ def model_inputs(feats: DataFrame) -> DataFrame:
 def fit_rain_model(spark: SparkSession, data_dir: str):
     """Prepared features (written once) and the model fitted on their train rows."""
     pipe, feats = prepared_features(spark, data_dir)
-    feats = cut_lineage(model_inputs(feats), "model-features")
+    feats, in_parts = stored_in_parts(model_inputs(feats), "model-features")
     features = pipe.feature_columns()
-    train = _train(feats)
-    weighted, _ = model.with_class_weights(train, "label")
+    weighted, _ = model.with_class_weights(_train(in_parts), "label")
     fitted = model.fit_logistic(weighted, features, "label", "weight")
     return pipe, feats, features, fitted
 

@@ -22,6 +22,9 @@ OUTPUT_DIR_CONF = "spark.stationlab.outputDir"
 # broadcast is only taken when a count proves the side is below this bound.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# Stored bytes that a task takes at once when it keeps the rows it reads in memory.
+PART_BYTES = 16 * 2**20
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from the folder ``data_dir``."""
@@ -70,6 +73,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target) if 2 * df.rdd.getNumPartitions() < target else df
 
 
+def stored_in_parts(df: DataFrame, name: str, part_bytes: int = PART_BYTES) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` like :func:`cut_lineage`; returns the table twice, the second time read in parts of ``part_bytes``.
+
+    The second one is for jobs that cache what they read. Rows take many times their
+    stored size in memory, so Spark's usual parts make large blocks there, and larger
+    ones for a larger table. The size of parts is a setting of the session; a session
+    of its own keeps it from other reads.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/stationlab-tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").option("parquet.block.size", part_bytes).parquet(path)
+    fine = spark.newSession()
+    fine.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
+    return spark.read.parquet(path), fine.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame, name: str = "table", scan: bool = False) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 

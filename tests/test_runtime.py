@@ -1,8 +1,9 @@
 """Size guards: broadcasts need a proven bound, small-input spreading is a no-op at scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from stationlab.runtime import bounded_broadcast, collect_bounded, spread
+from stationlab.runtime import bounded_broadcast, collect_bounded, spread, stored_in_parts
 
 
 def _is_broadcast_hint(df):
@@ -36,3 +37,13 @@ def test_spread_does_not_move_rows_for_a_few_more_parts(spark):
     parallelism = spark.sparkContext.defaultParallelism
     nearly = spark.range(0, 1000, numPartitions=parallelism - 1)
     assert spread(nearly) is nearly
+
+
+def test_parts_of_a_stored_table_do_not_grow_with_it(spark):
+    def largest_part(rows):
+        table = spark.range(0, rows, numPartitions=2).selectExpr("id", "rand(1) as x")
+        whole, in_parts = stored_in_parts(table, "parts", part_bytes=100_000)
+        assert whole.count() == in_parts.count() == rows
+        return max(r["count"] for r in in_parts.groupBy(F.spark_partition_id()).count().collect())
+
+    assert largest_part(400_000) <= 1.5 * largest_part(100_000) < 50_000
