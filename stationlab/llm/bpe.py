@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from stationlab.runtime import load_table
 
 CACHED_CHARS = 4_000_000
-OUTPUT_CHARS = 4_000_000
+OUTPUT_CHARS = 1_000_000
+LEARNED_AT_ONCE = 10_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -88,26 +90,27 @@ class FragmentCoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, tuple[list[int], str]] = {}
+        self.ids: dict[str, bytes] = {}  # packed as int32: a list of numbers takes several times the memory
+        self.changed: dict[str, str] = {}  # fragments that don't decode to themselves
         self.held = 0
 
     def _learn(self, fragments: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch(fragments, add_special_tokens=False)]
-        back = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        self.known.update(zip(fragments, zip(ids, back)))
+        for i in range(0, len(fragments), LEARNED_AT_ONCE):
+            some = fragments[i:i + LEARNED_AT_ONCE]
+            ids = [e.ids for e in self.tokenizer.encode_batch(some, add_special_tokens=False)]
+            back = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+            self.ids.update((f, array("i", x).tobytes()) for f, x in zip(some, ids))
+            self.changed.update((f, b) for f, b in zip(some, back) if f != b)
         self.held += sum(map(len, fragments))
 
     def __call__(self, text: str) -> tuple[list[int], str]:
         fragments = self.pattern.findall(text)
         if self.held > CACHED_CHARS:
-            self.known, self.held = {}, 0
-        if new := set(fragments).difference(self.known):
+            self.ids, self.changed, self.held = {}, {}, 0
+        if new := set(fragments).difference(self.ids):
             self._learn(list(new))
-        parts = [self.known[f] for f in fragments]
-        ids: list[int] = []
-        for part in parts:
-            ids += part[0]
-        return ids, "".join([part[1] for part in parts])
+        ids = array("i", b"".join([self.ids[f] for f in fragments])).tolist()
+        return ids, "".join([self.changed.get(f, f) for f in fragments] if self.changed else fragments)
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:

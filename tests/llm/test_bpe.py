@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import pytest
 
@@ -27,6 +28,16 @@ def test_fragments_encode_as_whole_texts_do(tokenizer):
         assert coder(text) == (ids, tokenizer.decode(ids, skip_special_tokens=False)), repr(text)
 
 
+def test_known_fragments_take_little_memory():
+    coder = FragmentCoder(read_tokenizer())
+    text = " ".join(f"word{i}" for i in range(100_000))
+    tracemalloc.start()
+    coder(text)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 250 * 100_000
+
+
 def test_every_row_is_encoded(spark, tokenizer):
     texts = [None, "", "same text", "same text", "word " * 60_000, "x" * 20_000]
     docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id int, text string, token_ids string")
