@@ -279,6 +279,25 @@ def repeated_strings(keyed: DataFrame, length: int = LENGTH, together: int = TOG
     return copies.union(compared).groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
 
 
+def with_starts(docs: DataFrame, others: list[str], length: int, together: int) -> DataFrame:
+    """Return ``others``, a struct of those columns, text, and ``starts`` of its repeated strings (null without one)."""
+    keyed = docs.select(row_key().alias("row_key"), F.struct(*others).alias("others"), "text")
+    starts = repeated_strings(keyed, length, together)
+    return keyed.join(starts, "row_key", "left")
+
+
+def outside(raw: bytes, starts: list | None, length: int) -> tuple[bytes, list[list[int]]]:
+    """The bytes that no string of ``length`` bytes from ``starts`` covers, and the spans (first byte, end) of the others."""
+    spans: list[list[int]] = []
+    for first, last in sorted((s["first"], s["last"]) for s in starts or []):
+        if spans and first <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], last + length)
+        else:
+            spans.append([first, last + length])
+    edges = [0, *(e for s in spans for e in s), len(raw)]
+    return b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])), spans
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, together: int = TOGETHER) -> DataFrame:
     """``docs`` with ``cut``: a struct of ``kept`` (binary), ``n_bytes`` and ``spans`` (first byte, end).
 
@@ -289,32 +308,31 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, together: int = TOGETH
     long text's bytes, by a few times, as texts are cut into segments slice by slice. A column named cut
     is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
     others = [c for c in docs.columns if c not in ("text", "cut")]
-    keyed = docs.select(row_key().alias("row_key"), F.struct(*others).alias("others"), "text")
-    starts = repeated_strings(keyed, length, together)
 
-    def kept(text: str, starts: list | None) -> dict:
-        raw, spans = text.encode(), []
-        for first, last in sorted((s["first"], s["last"]) for s in starts or []):
-            if spans and first <= spans[-1][1]:
-                spans[-1][1] = max(spans[-1][1], last + length)
-            else:
-                spans.append([first, last + length])
-        edges = [0, *(e for s in spans for e in s), len(raw)]
-        return {"kept": b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])), "n_bytes": len(raw),
-                "spans": [{"first": a, "end": b} for a, b in spans]}
+    def kept(text: str | None, starts: list | None) -> dict:
+        raw = (text or "").encode()
+        left, spans = outside(raw, starts, length)
+        return {"kept": left, "n_bytes": len(raw), "spans": [{"first": a, "end": b} for a, b in spans]}
 
     cut = F.udf(kept, "kept binary, n_bytes long, spans array<struct<first: bigint, end: bigint>>", useArrow=True)
-    return (keyed.join(starts, "row_key", "left").withColumn("cut", cut(text, "starts"))
+    return (with_starts(docs, others, length, together).withColumn("cut", cut("text", "starts"))
             .select(*[F.col("others")[c].alias(c) if c in others else F.col("text") for c in docs.columns if c != "cut"], "cut"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` with repeated passages taken out of their texts; characters that are cut apart go, too."""
-    whole = F.udf(lambda raw: raw.decode(errors="ignore"), "string", useArrow=True)
-    left = remove_repeats(docs, length).withColumn("text", whole("cut.kept"))
-    return (left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left).select(*docs.columns)
+    """``docs`` with repeated passages taken out of their texts; characters that are cut apart go, too.
+
+    Texts are cut and decoded in one function: a second one after it would double
+    the Python processes of every executor, each with a batch of texts in memory.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    left = F.udf(lambda text, starts: outside((text or "").encode(), starts, length)[0].decode(errors="ignore"), "string", useArrow=True)
+    texts = with_starts(docs, others, length, TOGETHER).withColumn("text", left("text", "starts"))
+    columns = {c: F.col("others")[c] for c in others} | {"text": F.col("text")}
+    if "n_chars" in others:
+        columns["n_chars"] = F.length("text").cast("long")
+    return texts.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,3 +61,9 @@ def test_texts_longer_than_a_slice(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     got = {r.doc_id: (bytes(r["cut"].kept), len(r["cut"].spans)) for r in remove_repeats(docs, 40).collect()}
     assert [got[i] for i in range(len(texts))] == brute_force(texts, 40)
+
+
+def test_texts_are_cut_in_one_python_step(spark, capsys):
+    docs = spark.createDataFrame([(1, "é" * 150, 150), (2, "short", 5)], "doc_id int, text string, n_chars long")
+    without_repeats(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
